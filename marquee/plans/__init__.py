@@ -1,0 +1,44 @@
+"""Named jobs over a folder of catalogue tables.
+
+``JOBS`` maps each job name to a function of ``(spark, data_dir)`` returning a
+DataFrame. The command line (``python -m marquee``) and the tests use it.
+"""
+
+from __future__ import annotations
+
+from marquee.plans import catalogue
+
+JOBS = {
+    "derive_roi": catalogue.derive_roi,
+    "main_country": catalogue.main_country_of_movies,
+    "clean_movies": catalogue.clean_movies,
+    "title_lookup": catalogue.title_lookup,
+    "discover_movies": catalogue.discover_movies,
+    "sample_movies": catalogue.sample_movies,
+    "movies_with_genres": catalogue.movies_with_genres,
+    "genre_counts": catalogue.genre_counts,
+    "movies_with_text": catalogue.movies_with_text,
+    "keyword_genre_pairs": catalogue.keyword_genre_pairs,
+    "movies_with_vectors": catalogue.movies_with_vectors,
+    "dataset_summary": catalogue.dataset_summary,
+    "quality_profile": catalogue.quality_profile,
+    "completeness": catalogue.completeness,
+    "describe_numeric": catalogue.describe_numeric,
+    "budget_histogram": catalogue.budget_histogram,
+    "popularity_buckets": catalogue.popularity_buckets,
+    "popularity_density": catalogue.popularity_density,
+    "iqr_outliers": catalogue.iqr_outliers,
+    "correlation_matrix": catalogue.correlation_matrix,
+    "top_values": catalogue.top_values,
+    "genre_share_with_other": catalogue.genre_share_with_other,
+    "roi_by_genre": catalogue.roi_by_genre,
+    "roi_by_country": catalogue.roi_by_country,
+    "temporal_trend": catalogue.temporal_trend,
+    "keyword_genre_lift": catalogue.keyword_genre_lift,
+    "keyword_roi_delta": catalogue.keyword_roi_delta,
+    "top_movies": catalogue.top_movies,
+    "top_per_country": catalogue.top_per_country,
+    "cluster_mean_per_movie": catalogue.cluster_mean_per_movie,
+    "approx_quantiles": catalogue.approx_quantiles,
+    "approx_distinct_counts": catalogue.approx_distinct_counts,
+}
