@@ -6,7 +6,7 @@ DataFrame. The command line (``python -m marquee``) and the tests use it.
 
 from __future__ import annotations
 
-from marquee.plans import catalogue
+from marquee.plans import catalogue, modelling, vectors
 
 JOBS = {
     "derive_roi": catalogue.derive_roi,
@@ -41,4 +41,28 @@ JOBS = {
     "cluster_mean_per_movie": catalogue.cluster_mean_per_movie,
     "approx_quantiles": catalogue.approx_quantiles,
     "approx_distinct_counts": catalogue.approx_distinct_counts,
+    "scalar_features": modelling.scalar_features,
+    "top_n_encode": modelling.top_n_encode,
+    "cut_categories": modelling.cut_categories,
+    "runtime_windows": modelling.runtime_windows,
+    "feature_matrix": modelling.feature_matrix,
+    "train_test_split": modelling.train_test_split,
+    "standardize_features": modelling.standardize_features,
+    "winsorize_target": modelling.winsorize_target,
+    "target_transform": modelling.target_transform,
+    "regression_metrics": modelling.regression_metrics,
+    "classification_metrics": modelling.classification_metrics,
+    "roc_analysis": modelling.roc_analysis,
+    "residual_diagnostics": modelling.residual_diagnostics,
+    "cluster_profile": vectors.cluster_profile,
+    "cluster_profitability": vectors.cluster_profitability,
+    "cluster_representatives": vectors.cluster_representatives,
+    "clustering_summary": vectors.clustering_summary,
+    "semantic_search": vectors.semantic_search,
+    "similar_movies": vectors.similar_movies,
+    "pairwise_similar_pairs": vectors.pairwise_similar_pairs,
+    "approx_nearest_neighbors": vectors.approx_nearest_neighbors,
+    "dimension_roi_correlation": vectors.dimension_roi_correlation,
+    "kmeans_overviews": vectors.kmeans_overviews,
+    "pca_projection": vectors.pca_projection,
 }
