@@ -6,7 +6,7 @@ DataFrame. The command line (``python -m marquee``) and the tests use it.
 
 from __future__ import annotations
 
-from marquee.plans import catalogue, modelling, vectors
+from marquee.plans import catalogue, ingest, modelling, vectors
 
 JOBS = {
     "derive_roi": catalogue.derive_roi,
@@ -65,4 +65,19 @@ JOBS = {
     "dimension_roi_correlation": vectors.dimension_roi_correlation,
     "kmeans_overviews": vectors.kmeans_overviews,
     "pca_projection": vectors.pca_projection,
+    "quarantine_payloads": ingest.quarantine_payloads,
+    "parse_movie_payloads": ingest.parse_movie_payloads,
+    "ingest_batch_stats": ingest.ingest_batch_stats,
+    "ingest_movie_details": ingest.ingest_movie_details,
+    "link_movie_genres": ingest.link_movie_genres,
+    "replace_credits": ingest.replace_credits,
+    "replace_keywords": ingest.replace_keywords,
+    "sync_genres": ingest.sync_genres,
+    "collect_listing_ids": ingest.collect_listing_ids,
+    "run_ledger": ingest.run_ledger,
+    "run_throughput": ingest.run_throughput,
+    "import_summary_report": ingest.import_summary_report,
+    "recent_imports": ingest.recent_imports,
+    "purge_failed_runs": ingest.purge_failed_runs,
+    "typed_catalogue_snapshot": ingest.typed_catalogue_snapshot,
 }
