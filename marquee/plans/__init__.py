@@ -6,7 +6,7 @@ DataFrame. The command line (``python -m marquee``) and the tests use it.
 
 from __future__ import annotations
 
-from marquee.plans import catalogue, ingest, modelling, vectors
+from marquee.plans import catalogue, ingest, modelling, text, vectors
 
 JOBS = {
     "derive_roi": catalogue.derive_roi,
@@ -80,4 +80,16 @@ JOBS = {
     "recent_imports": ingest.recent_imports,
     "purge_failed_runs": ingest.purge_failed_runs,
     "typed_catalogue_snapshot": ingest.typed_catalogue_snapshot,
+    "clean_text": text.clean_text,
+    "build_documents": text.build_documents,
+    "tfidf_weights": text.tfidf_weights,
+    "tfidf_transform": text.tfidf_transform,
+    "top_terms_per_movie": text.top_terms_per_movie,
+    "top_terms_global": text.top_terms_global,
+    "term_roi_pearson": text.term_roi_pearson,
+    "term_roi_correlation": text.term_roi_correlation,
+    "terms_by_roi_segment": text.terms_by_roi_segment,
+    "lsa_topics": text.lsa_topics,
+    "word_frequencies_split": text.word_frequencies_split,
+    "corpus_stats": text.corpus_stats,
 }
