@@ -6,7 +6,7 @@ DataFrame. The command line (``python -m marquee``) and the tests use it.
 
 from __future__ import annotations
 
-from marquee.plans import catalogue, ingest, modelling, text, vectors
+from marquee.plans import catalogue, forests, ingest, modelling, text, vectors
 
 JOBS = {
     "derive_roi": catalogue.derive_roi,
@@ -92,4 +92,16 @@ JOBS = {
     "lsa_topics": text.lsa_topics,
     "word_frequencies_split": text.word_frequencies_split,
     "corpus_stats": text.corpus_stats,
+    "train_roi_regressor": forests.train_roi_regressor,
+    "train_revenue_regressor": forests.train_revenue_regressor,
+    "train_profitability_classifier": forests.train_profitability_classifier,
+    "feature_importance": forests.feature_importance,
+    "predict_movie_financials": forests.predict_movie_financials,
+    "predict_profitability": forests.predict_profitability,
+    "what_if_numeric_sweep": forests.what_if_numeric_sweep,
+    "what_if_category_sweep": forests.what_if_category_sweep,
+    "cross_validate_forest": forests.cross_validate_forest,
+    "tune_forest_hyperparameters": forests.tune_forest_hyperparameters,
+    "model_store_roundtrip": forests.model_store_roundtrip,
+    "compare_models": forests.compare_models,
 }
