@@ -6,7 +6,7 @@ DataFrame. The command line (``python -m marquee``) and the tests use it.
 
 from __future__ import annotations
 
-from marquee.plans import catalogue, forests, ingest, modelling, text, vectors
+from marquee.plans import catalogue, forests, ingest, modelling, overviews, text, vectors
 
 JOBS = {
     "derive_roi": catalogue.derive_roi,
@@ -104,4 +104,11 @@ JOBS = {
     "tune_forest_hyperparameters": forests.tune_forest_hyperparameters,
     "model_store_roundtrip": forests.model_store_roundtrip,
     "compare_models": forests.compare_models,
+    "embed_overviews": overviews.embed_overviews,
+    "backfill_overview_vectors": overviews.backfill_overview_vectors,
+    "density_clusters": overviews.density_clusters,
+    "manifold_layout": overviews.manifold_layout,
+    "cluster_overviews": overviews.cluster_overviews,
+    "catalogue_eda_report": overviews.catalogue_eda_report,
+    "roi_dashboard_overview": overviews.roi_dashboard_overview,
 }
