@@ -111,4 +111,8 @@ JOBS = {
     "cluster_overviews": overviews.cluster_overviews,
     "catalogue_eda_report": overviews.catalogue_eda_report,
     "roi_dashboard_overview": overviews.roi_dashboard_overview,
+    "listing_run_summary": ingest.listing_run_summary,
+    "purged_run_count": ingest.purged_run_count,
+    "residual_histogram": modelling.residual_histogram,
+    "suspect_budgets": catalogue.suspect_budgets,
 }

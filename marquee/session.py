@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +76,34 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Arrow UDFs reference functions of this package by module name, so the
+    workers must be able to import it wherever the application was started.
+    The package is zipped once per Spark application into the work folder and
+    added with ``addPyFile``, which distributes it to every executor. When the
+    work folder is not on a local file system the deployment is expected to
+    ship the package (``--py-files``) and nothing is done.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    folder = work_dir(spark, "package")
+    if not is_local_path(folder):
+        return
+    pkg = Path(__file__).resolve().parent
+    ensure_dir(folder)
+    target = Path(local_path(folder)) / "marquee.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in pkg.rglob("*"):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, Path("marquee") / f.relative_to(pkg))
+    sc.addPyFile(str(target))

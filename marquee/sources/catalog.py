@@ -87,6 +87,8 @@ class Catalog:
     """Lazy access to the tables under one folder: ``Catalog(spark, base).movies``."""
 
     def __init__(self, spark: SparkSession, base: str):
+        from marquee.session import ship_package
+        ship_package(spark)
         self.spark = spark
         self.base = base
 
