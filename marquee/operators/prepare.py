@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import clean_text, is_profitable, main_country, roi
+from marquee.functions.columns import is_profitable, main_country, roi
 
 MIN_BUDGET = 100_000
 VECTOR_MODEL = "text-encoder-mini-384"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import features as X
 from marquee.operators import models as M
-from marquee.operators.prepare import attach, modelling_population
+from marquee.operators.prepare import modelling_population
 from marquee.session import work_dir
 from marquee.sources.catalog import Catalog
 

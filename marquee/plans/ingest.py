@@ -214,6 +214,7 @@ def typed_catalogue_snapshot(spark: SparkSession, data_dir: str, out_dir: str |
     movies = Catalog(spark, data_dir).movies
     typed = typed_catalogue(movies)
     path = out_dir or work_dir(spark, "typed_movies")
-    table = write_snapshot(typed, path, ["release_year"])
+    table = write_snapshot(typed, f"{path}/movies", ["release_year"])
+    length_violations(movies).write.mode("errorifexists").parquet(f"{path}/length_violations")
     return table.select("id", "api_id", "title", "release_date", F.col("release_year").cast("int"),
                         "budget", "revenue", "countries", "companies", "languages", "parse_errors")
