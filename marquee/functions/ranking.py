@@ -79,3 +79,43 @@ def average_ranks(df: DataFrame, value: str, by: list[str] | None = None,
     cum = running_total(distinct, [value], "_c", by, "_cum")
     ranks = cum.select(*by, value, (F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(name))
     return df.join(ranks, [*by, value])
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
+                    name: str = "quantiles") -> DataFrame:
+    """Exact quantiles with linear interpolation at rank p * (n - 1), per group.
+
+    Values are first collapsed to (value, count); running counts over the
+    distinct values come from :func:`running_total`, so no task holds a
+    group's values. Each group then needs only the few order statistics around
+    its target ranks. Returns (*by, ``name`` array<double> aligned with probs).
+    """
+    by = by or []
+    v = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = v.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
+    cum = running_total(counts, ["_v"], "_c", by, "_cum")
+    n = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    hs = F.array(*[F.lit(float(p)) * (F.col("_n") - 1) for p in probs])
+    targets = n.select(*by, hs.alias("_hs"))
+    key = "_qkey"
+    if by:
+        joined = cum.join(targets, by)
+    else:
+        joined = (cum.withColumn(key, F.lit(1))
+                  .join(F.broadcast(targets.withColumn(key, F.lit(1))), key).drop(key))
+    # keep the distinct values holding a needed order statistic (floor or ceil of a target rank)
+    lo_rank = F.col("_cum") - F.col("_c")
+
+    def holds(r):
+        return (r >= lo_rank) & (r < F.col("_cum"))
+
+    needed = F.filter(F.transform("_hs", lambda h: F.array(F.floor(h), F.ceil(h))),
+                      lambda pair: holds(pair[0]) | holds(pair[1]))
+    hits = joined.filter(F.size(needed) > 0).select(*by, "_v", "_c", "_cum", "_hs")
+    per = hits.select(*by, "_v", "_c", "_cum", F.posexplode("_hs").alias("_i", "_h"))
+    lo_val = F.min_by("_v", F.when(holds(F.floor("_h")), F.col("_v")))
+    hi_val = F.min_by("_v", F.when(holds(F.ceil("_h")), F.col("_v")))
+    q = (per.groupBy(*by, "_i").agg(lo_val.alias("_lo"), hi_val.alias("_hi"), F.first("_h").alias("_h"))
+         .withColumn("_q", F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))))
+    return (q.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_i", "_q"))).alias("_qs"))
+            .select(*by, F.transform("_qs", lambda s: s["_q"]).alias(name)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import main_country, roi
+from marquee.functions.ranking import exact_quantiles
 from marquee.operators.prepare import genre_lists
 
 RUNTIME_BINS = [(0, 90, "short"), (90, 120, "medium"), (120, 150, "long")]
@@ -188,8 +189,8 @@ def standardize(frame: DataFrame, names: list[str], fit_frame: DataFrame | None
 
 
 def percentile_bounds(fit_frame: DataFrame, col: str, lower: float, upper: float) -> tuple[float, float]:
-    row = fit_frame.agg(F.percentile(col, [lower / 100.0, upper / 100.0]).alias("p")).first()
-    return float(row["p"][0]), float(row["p"][1])
+    row = exact_quantiles(fit_frame, col, [lower / 100.0, upper / 100.0]).first()
+    return float(row["quantiles"][0]), float(row["quantiles"][1])
 
 
 def clip(c: Column, lo: float, hi: float) -> Column:

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.prepare import bounded_broadcast
+
 LISTING_SCHEMA = "page int, results array<struct<id:bigint,title:string>>, total_pages int, total_results int"
 
 
@@ -78,7 +80,7 @@ def page_ledger(classified: DataFrame, runs: DataFrame) -> DataFrame:
               .withColumn("next_page", F.col("page") + 1))
     info = runs.select(F.col("id").alias("run_id"), "status",
                        F.from_json("config_snapshot", "max_pages int").getField("max_pages").alias("max_pages"))
-    return (ledger.join(F.broadcast(info), "run_id", "left")
+    return (ledger.join(bounded_broadcast(info), "run_id", "left")
             .select("run_id", "page", "results", "error", "cum_results", "cum_errors", "next_page",
                     "status", "max_pages"))
 

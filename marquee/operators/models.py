@@ -255,3 +255,12 @@ def grid_search(frame: DataFrame, trees=(50, 100, 200), depths=(5, 10, 15, 30),
     model, _ = fit_forest(frame, "regressor", "roi", numTrees=best[0], maxDepth=best[1],
                           minInstancesPerNode=best[2], seed=seed)
     return rows, best, model
+
+
+def financials(scored: DataFrame, roi_col: str = "prediction") -> DataFrame:
+    """Predicted ROI with revenue = budget x (1 + ROI), profit and a +-20% band, ends ordered."""
+    r = F.col(roi_col)
+    revenue = F.col("budget") * (1 + r)
+    return scored.select("id", "budget", r.alias("predicted_roi"), revenue.alias("predicted_revenue"),
+                         (revenue - F.col("budget")).alias("profit"),
+                         F.least(r * 0.8, r * 1.2).alias("roi_low"), F.greatest(r * 0.8, r * 1.2).alias("roi_high"))

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.ranking import exact_quantiles
 from marquee.operators.prepare import attach, bounded_broadcast
 
 
@@ -51,7 +52,6 @@ def dataset_summary(pop: DataFrame, genre_names: DataFrame) -> DataFrame:
         F.count_if(F.col("roi") > 0).alias("n_profitable"),
         F.try_divide(F.count_if(F.col("roi") > 0), F.count("*")).alias("profitable_rate"),
         F.avg("roi").alias("mean_roi"),
-        F.median("roi").cast("double").alias("median_roi"),
         F.avg("budget").alias("mean_budget"),
         F.avg("revenue").alias("mean_revenue"),
         F.min("release_year").alias("min_year"), F.max("release_year").alias("max_year"),
@@ -64,7 +64,8 @@ def dataset_summary(pop: DataFrame, genre_names: DataFrame) -> DataFrame:
     n_genres = linked.agg(F.countDistinct("genre").alias("n_genres"))
     sets = (linked.groupBy("movie_id").agg(F.sort_array(F.collect_set("genre")).alias("gs"))
             .agg(F.countDistinct("gs").alias("n_genre_sets")))
-    out = attach(attach(head, n_genres), sets)
+    median = exact_quantiles(pop, "roi", [0.5]).select(F.get("quantiles", 0).alias("median_roi"))
+    out = attach(attach(attach(head, median), n_genres), sets)
     return out.select("n_movies", "n_profitable", "profitable_rate", "mean_roi", "median_roi",
                       "mean_budget", "mean_revenue", "min_year", "max_year", "min_budget",
                       "max_budget", "min_revenue", "max_revenue", "n_genres", "n_genre_sets",
@@ -112,24 +113,25 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"count__{c}"), F.avg(x).alias(f"mean__{c}"),
-                 F.stddev_samp(x).alias(f"std__{c}"), F.min(x).alias(f"min__{c}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q__{c}"), F.max(x).alias(f"max__{c}")]
+                 F.stddev_samp(x).alias(f"std__{c}"), F.min(x).alias(f"min__{c}"), F.max(x).alias(f"max__{c}")]
     wide = df.agg(*aggs)
-    return wide.select(F.explode(F.array(*[
+    stats = wide.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"count__{c}").alias("count"),
                  F.col(f"mean__{c}").alias("mean"), F.col(f"std__{c}").alias("std"),
-                 F.col(f"min__{c}").alias("min"), F.get(F.col(f"q__{c}"), 0).alias("q25"),
-                 F.get(F.col(f"q__{c}"), 1).alias("q50"), F.get(F.col(f"q__{c}"), 2).alias("q75"),
-                 F.col(f"max__{c}").alias("max"))
+                 F.col(f"min__{c}").alias("min"), F.col(f"max__{c}").alias("max"))
         for c in cols])).alias("kv")).select("kv.*")
+    q = exact_quantiles(unpivot_columns(df, cols), "value", [0.25, 0.5, 0.75], ["column_name"])
+    return (stats.join(q, "column_name", "left")
+            .select("column_name", "count", "mean", "std", "min", F.get("quantiles", 0).alias("q25"),
+                    F.get("quantiles", 1).alias("q50"), F.get("quantiles", 2).alias("q75"), "max"))
 
 
 def histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
     """Equal-width bins from min to max (last bin closed), empty bins included,
     with each bin's fullness rank and the values' mean and median."""
     v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    stats = v.agg(F.min("v").alias("vmin"), F.max("v").alias("vmax"), F.avg("v").alias("mean"),
-                  F.median("v").cast("double").alias("median"))
+    stats = attach(v.agg(F.min("v").alias("vmin"), F.max("v").alias("vmax"), F.avg("v").alias("mean")),
+                   exact_quantiles(v, "v", [0.5]).select(F.get("quantiles", 0).alias("median")))
     stats = (stats
              .withColumn("lo0", F.when(F.col("vmin") == F.col("vmax"), F.col("vmin") - 0.5).otherwise(F.col("vmin")))
              .withColumn("hi0", F.when(F.col("vmin") == F.col("vmax"), F.col("vmax") + 0.5).otherwise(F.col("vmax")))
@@ -199,10 +201,10 @@ def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5, drop_zero: bool
     long = unpivot_columns(df, cols).filter(F.col("value").isNotNull())
     if drop_zero:
         long = long.filter(F.col("value") != 0)
-    q = (long.groupBy("column_name")
-         .agg(F.count("*").alias("n"), F.percentile("value", [0.25, 0.5, 0.75]).alias("q"))
-         .select("column_name", "n", F.get("q", 0).alias("q1"), F.get("q", 1).alias("median"),
-                 F.get("q", 2).alias("q3"))
+    n = long.groupBy("column_name").agg(F.count("*").alias("n"))
+    q = (n.join(exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["column_name"]), "column_name")
+         .select("column_name", "n", F.get("quantiles", 0).alias("q1"), F.get("quantiles", 1).alias("median"),
+                 F.get("quantiles", 2).alias("q3"))
          .withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("lower", F.col("q1") - k * F.col("iqr"))
          .withColumn("upper", F.col("q3") + k * F.col("iqr")))
@@ -316,8 +318,8 @@ def group_stat_per_row(df: DataFrame, group: str, value: str, lower: float = 5,
                        upper: float = 95) -> DataFrame:
     """Each row's group mean, clipped to percentiles of the individual values."""
     means = df.groupBy(group).agg(F.avg(value).alias("group_mean"))
-    band = df.agg(F.percentile(value, [lower / 100.0, upper / 100.0]).alias("p"))
-    band = band.select(F.get("p", 0).alias("p_lo"), F.get("p", 1).alias("p_hi"))
+    band = exact_quantiles(df, value, [lower / 100.0, upper / 100.0])
+    band = band.select(F.get("quantiles", 0).alias("p_lo"), F.get("quantiles", 1).alias("p_hi"))
     out = attach(df.join(means, group), band)
     return (out.withColumn("clipped", F.when(F.col("group_mean").isNotNull(), F.least(
         F.greatest(F.col("group_mean"), F.col("p_lo")), F.col("p_hi")))).drop("p_lo", "p_hi"))

@@ -74,12 +74,7 @@ def _scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_movie_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained(spark, data_dir, "regressor", "roi")[0]
-    scored = model.predict(_scoring_frame(spark, data_dir))
-    roi = F.col("prediction")
-    revenue = F.col("budget") * (1 + roi)
-    return scored.select("id", "budget", roi.alias("predicted_roi"), revenue.alias("predicted_revenue"),
-                         (revenue - F.col("budget")).alias("profit"),
-                         F.least(roi * 0.8, roi * 1.2).alias("roi_low"), F.greatest(roi * 0.8, roi * 1.2).alias("roi_high"))
+    return M.financials(model.predict(_scoring_frame(spark, data_dir)))
 
 
 def predict_profitability(spark: SparkSession, data_dir: str) -> DataFrame:

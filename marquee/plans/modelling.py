@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.ranking import exact_quantiles
 from marquee.operators import evaluation as E
 from marquee.operators import features as X
 from marquee.operators.prepare import attach, modelling_population
@@ -70,8 +71,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def winsorize_target(spark: SparkSession, data_dir: str, lower: float = 0, upper: float = 95) -> DataFrame:
     """Clip ROI at fitted percentiles and count the clipped films on each side."""
     pop = _pop(spark, data_dir).select("id", "roi")
-    band = pop.agg(F.percentile("roi", [lower / 100.0, upper / 100.0]).alias("p"))
-    band = band.select(F.get("p", 0).alias("p_lo"), F.get("p", 1).alias("p_hi"))
+    band = exact_quantiles(pop, "roi", [lower / 100.0, upper / 100.0])
+    band = band.select(F.get("quantiles", 0).alias("p_lo"), F.get("quantiles", 1).alias("p_hi"))
     out = attach(pop, band)
     counts = out.agg(F.count_if(F.col("roi") < F.col("p_lo")).alias("n_low"),
                      F.count_if(F.col("roi") > F.col("p_hi")).alias("n_high"))
