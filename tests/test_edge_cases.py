@@ -120,3 +120,16 @@ def test_financials_band(spark):
     r = financials(df).first()
     assert (r["predicted_revenue"], r["profit"]) == (50.0, -50.0)
     assert math.isclose(r["roi_low"], -0.6) and math.isclose(r["roi_high"], -0.4)
+
+
+def test_import_report_is_one_json_document_with_iso_times(spark, tmp_path):
+    from marquee.plans import ingest as plan
+    out = str(tmp_path / "report")
+    summary = plan.import_summary_report(spark, sf_dir("0.01"), out_dir=out).first()
+    texts = [p.read_text() for p in (tmp_path / "report").glob("part-*")]
+    doc = json.loads("".join(texts))
+    assert doc["summary"]["total_imports"] == summary["total_imports"]
+    assert len(doc["recent_imports"]) == min(10, summary["total_imports"])
+    for run in doc["recent_imports"]:
+        if run["started_at"] is not None:
+            dt.datetime.fromisoformat(run["started_at"])
