@@ -133,3 +133,22 @@ def test_import_report_is_one_json_document_with_iso_times(spark, tmp_path):
     for run in doc["recent_imports"]:
         if run["started_at"] is not None:
             dt.datetime.fromisoformat(run["started_at"])
+
+
+def test_typed_snapshot_parses_lists_and_counts_errors(spark, tmp_path):
+    from marquee.plans import ingest as plan
+    from tests.conftest import duck_for
+    folder = sf_dir("0.01")
+    out = plan.typed_catalogue_snapshot(spark, folder, out_dir=str(tmp_path / "typed"))
+    rows = {r["id"]: r for r in out.collect()}
+    con = duck_for(folder)
+    bad = con.execute("""SELECT id, (production_countries IS NOT NULL AND NOT json_valid(production_countries))::INT
+                                 + (production_companies IS NOT NULL AND NOT json_valid(production_companies))::INT
+                                 + (spoken_languages IS NOT NULL AND NOT json_valid(spoken_languages))::INT,
+                                 production_countries FROM movies""").fetchall()
+    for mid, errors, countries in bad:
+        assert rows[mid]["parse_errors"] == errors
+        if countries == "[]":
+            assert rows[mid]["countries"] == []
+        if countries is None:
+            assert rows[mid]["countries"] is None
