@@ -120,3 +120,19 @@ def test_forest_learns_a_planted_signal(spark):
     assert q["test"] > 0.9
     top = sorted(M.importances(model), key=lambda t: -t[1])[0][0]
     assert top in ("budget_log", "budget_per_minute")
+
+
+def test_what_if_sweeps_have_their_grids(spark):
+    numeric = forests.what_if_numeric_sweep(spark, sf_dir("0.01")).toPandas()
+    assert sorted(numeric.groupby("sweep").size().items()) == [("budget", 100), ("runtime", 50)]
+    runtime = numeric[numeric["sweep"] == "runtime"].sort_values("step")["value"].tolist()
+    assert runtime[0] == 60 and runtime[-1] == 270 and all(float(v).is_integer() for v in runtime)
+    for _, part in numeric.groupby("sweep"):
+        assert math.isclose(part["pred_range"].iloc[0], part["predicted_roi"].max() - part["predicted_roi"].min())
+    budget = numeric[numeric["sweep"] == "budget"]
+    assert np.allclose(budget["predicted_revenue"], budget["value"].astype(np.int64) * (1 + budget["predicted_roi"]))
+    cats = forests.what_if_category_sweep(spark, sf_dir("0.01")).toPandas()
+    for _, part in cats.groupby("sweep"):
+        assert sorted(part["rank"]) == list(range(1, len(part) + 1))
+        top = part.sort_values("rank")["predicted_roi"].to_numpy()
+        assert (np.diff(top) <= 1e-12).all()
