@@ -29,3 +29,15 @@ def test_split_share_stability_and_order_independence(spark):
     assert all(grown[i] == s for i, s in small.items())
     share = sum(1 for s in small.values() if s == "test") / len(small)
     assert 0.18 <= share <= 0.22
+
+
+def test_stratified_folds_balance_classes(spark):
+    from marquee.operators.models import stratified_folds
+    # made-up rows for the test: a rare positive class (about 13%)
+    df = spark.range(0, 997, numPartitions=5).withColumn("roi", F.when(F.col("id") % 8 == 0, 3.0).otherwise(0.0))
+    folded = stratified_folds(df, 5, F.col("roi") >= 2).groupBy("fold", (F.col("roi") >= 2).alias("pos")).count()
+    counts = {}
+    for r in folded.collect():
+        counts.setdefault(r["pos"], []).append(r["count"])
+    for per_class in counts.values():
+        assert len(per_class) == 5 and max(per_class) - min(per_class) <= 1
