@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -38,9 +38,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (as in a bare local run), one is set under the
-    warehouse directory so that ``DataFrame.checkpoint`` and written work
-    tables share one location.
+    A local session that names none gets one under its warehouse directory.
+    On a cluster the setting is required: executors could not read each
+    other's files in a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -60,22 +62,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/marquee-work/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
 
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
+    This cuts the lineage: later jobs read the files instead of repeating the
+    work, also after an executor is lost.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
@@ -86,22 +81,16 @@ def ship_package(spark: SparkSession) -> None:
 
     Arrow UDFs reference functions of this package by module name, so the
     workers must be able to import it wherever the application was started.
-    The package is zipped once per Spark application into the work folder and
-    added with ``addPyFile``, which distributes it to every executor. When the
-    work folder is not on a local file system the deployment is expected to
-    ship the package (``--py-files``) and nothing is done.
+    The package is zipped once per Spark application on the driver's machine
+    and handed to ``addPyFile``, which serves it to every executor.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     _SHIPPED.add(app)
-    folder = work_dir(spark, "package")
-    if not is_local_path(folder):
-        return
     pkg = Path(__file__).resolve().parent
-    ensure_dir(folder)
-    target = Path(local_path(folder)) / "marquee.zip"
+    target = Path(tempfile.mkdtemp(prefix="marquee-package-")) / "marquee.zip"
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for f in pkg.rglob("*"):
             if f.is_file() and "__pycache__" not in f.parts:
