@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import license_scan, sharding
+from marquee.llm import language_id, license_scan, sharding, url_filter
 from marquee.session import ship_package, stored, work_dir
 
 SHARDS = 24
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +40,19 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, by a model trained on two thirds of the labelled ones."""
+    documents = _table(spark, data_dir, "documents")
+    model = language_id.train(documents.filter(~language_id.held_out(F.col("doc_id"))))
+    return (documents.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"),
+                             language_id.language_of(model, F.col("text"), documents).alias("language"))
+            .select("doc_id", "held_out", "language.lang_pred", "language.score"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, covering rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return (url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+            .select("page_id", "host", "path", "rule", "verdict"))
