@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language_id, license_scan, sharding, url_filter
+from marquee.llm import exact_dedup, language_id, license_scan, sharding, url_filter
 from marquee.session import ship_package, stored, work_dir
 
 SHARDS = 24
@@ -56,3 +56,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return (url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules)
             .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts that every document belongs to, and which document of it stays."""
+    groups = exact_dedup.group_copies(*exact_dedup.in_two_loads(_table(spark, data_dir, "documents")))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
