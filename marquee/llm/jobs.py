@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, license_scan, sharding, url_filter
+from marquee.llm import exact_dedup, language_id, license_scan, sharding, topk_search, url_filter
 from marquee.session import ship_package, stored, work_dir
 
 SHARDS = 24
@@ -62,3 +62,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that every document belongs to, and which document of it stays."""
     groups = exact_dedup.group_copies(*exact_dedup.in_two_loads(_table(spark, data_dir, "documents")))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-scoring other vectors of every vector whose id is divisible by 100."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), topk_search.quantized(F.col("embedding")).alias("vector"))
+    return topk_search.top_k(vectors, F.col("id") % 100 == 0)
