@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.llm.fuse_filter import FuseFilters
 from marquee.session import stored
 
-KEYS_PER_BUCKET = 4096
+KEYS_PER_BUCKET = 1024
 MAX_FILTER_BYTES = 64 << 20
 
 
