@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, license_scan, sharding, topk_search, url_filter
+from marquee.llm import exact_dedup, language_id, license_scan, piece_transducer, sharding, topk_search, url_filter
 from marquee.session import ship_package, stored, work_dir
 
 SHARDS = 24
@@ -69,3 +71,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _table(spark, data_dir, "embeddings").select(
         F.col("vec_id").alias("id"), topk_search.quantized(F.col("embedding")).alias("vector"))
     return topk_search.top_k(vectors, F.col("id") % 100 == 0)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document and whether decoding them gives the text back.
+
+    ``model_file`` defaults to the BPE model in the folder that TOKENIZER_DIR names.
+    """
+    documents = _table(spark, data_dir, "documents")
+    model = piece_transducer.compile_model(spark, model_file or default_model())
+    encoded = documents.select("doc_id", "text", piece_transducer.encode(F.col("text"), model).alias("token_ids"))
+    restored = piece_transducer.decode(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), restored.alias("restored"), "token_ids")
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
