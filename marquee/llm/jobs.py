@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, license_scan, piece_transducer, sharding, topk_search, url_filter
+from marquee.llm import exact_dedup, language_id, license_scan, ngram_join, piece_transducer, sharding, topk_search, url_filter
 from marquee.session import ship_package, stored, work_dir
 
 SHARDS = 24
@@ -87,3 +87,8 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of four-word shingles and near-copy component of every document, at a similarity of 0.85."""
+    return ngram_join.near_copies(_table(spark, data_dir, "documents"), width=4, percent=85)
