@@ -6,13 +6,15 @@ arcs that emit their UTF-8 bytes. Composing it with a text gives a lattice, whos
 best path in the tropical semiring is the encoding. For a unigram model an arc
 costs the piece's negated score. For a BPE model a piece costs nothing after a
 piece that merging would leave beside it, and infinitely much after any other:
-a sequence is the BPE encoding exactly if every two neighbours are.
+a sequence is the BPE encoding exactly if every two neighbours are. All finite
+paths then cost nothing, so the first one that a depth-first search finds is best.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import string
 from array import array
 from collections.abc import Iterable
 
@@ -53,18 +55,26 @@ class PieceTransducer:
             for c in piece:
                 state = state.setdefault(c, {})
             state[""] = piece
+        self._shorter = {p: next(p[:k] for k in range(len(p) - 1, 0, -1) if k == 1 or p[:k] in self.ids)
+                         for p in self.ids if len(p) > 1}
         self._worst = min(self.scores.values()) - 10
         self._segments = self._cutter()
         self._known: dict[str, bytes] = {}
-        self._after: dict[str, dict[str, float]] = {}
+        self._after: dict[str, dict[str, bool]] = {}
         self._pairs = 0
 
     def _cutter(self) -> re.Pattern:
-        """Cuts a text where no piece reaches across, so that each segment has its own shortest path."""
+        """Cuts a text where no piece reaches across, so that each segment has a best path of its own.
+
+        That is before a run of spaces, around control characters without a
+        piece, and between a letter and those marks that no piece holds after one.
+        """
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             return re.compile(r"(?s).+")
-        alone = "".join(c for c in "\n\t\r" if not any(c in p for p in self.ids))
-        return re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else ""))
+        alone = "".join(c for c in "\n\t\r" if not any(c in p for p in self.ids)) or "\0"
+        joined = {c for p in self.ids for x, c in zip(p, p[1:], strict=False) if x.isalpha()}
+        marks = re.escape("".join(c for c in string.punctuation if c not in joined)) or "\0"
+        return re.compile(rf"{SPACE}*+[^\W\d_]++(?=[{marks}])|{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+|[{alone}]")
 
     def _merge(self, text: str) -> list[str]:
         """Merge neighbours while their concatenation is a piece, best score first, then leftmost."""
@@ -80,57 +90,85 @@ class PieceTransducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _weigh(self, before: str, piece: str) -> float:
-        """Weight of the arc that emits a piece after another, or after an empty one at the start of a segment."""
-        if not self.bpe:
-            weight = -self.scores.get(piece, self._worst)
-        else:
-            weight = 0.0 if self._merge(before + piece) == [x for x in (before, piece) if x] else math.inf
+    def _weigh(self, before: str, piece: str) -> bool:
+        """Whether a BPE piece costs nothing after another, or after an empty one at the start of a segment."""
         if self._pairs >= REMEMBERED:
             self._after.clear()
             self._pairs = 0
         self._pairs += 1
-        self._after.setdefault(before, {})[piece] = weight
-        return weight
+        kept = before + piece not in self.scores if before else True
+        kept = kept and self._merge(before + piece) == [x for x in (before, piece) if x]
+        self._after.setdefault(before, {})[piece] = kept
+        return kept
 
-    def _shortest_path(self, segment: str) -> bytes:
-        """Ids, as packed 32-bit integers, on the cheapest path through the lattice of a segment."""
+    def _cheapest(self, segment: str) -> list[str]:
+        """Pieces on the path of least total weight, position by position."""
         n = len(segment)
-        cost, came, last = [math.inf] * (n + 1), [0] * (n + 1), [""] * (n + 1)
-        cost[0] = 0.0
+        cost, came = [0.0] + [math.inf] * n, [0] * (n + 1)
         for i in range(n):
-            so_far, before, state = cost[i], last[i], self.arcs
-            if so_far == math.inf:
-                continue
-            weights = self._after.get(before, {})
-            if segment[i] not in self.ids:
-                total = so_far + self._weigh(before, segment[i])
-                if total < cost[i + 1]:
-                    cost[i + 1], came[i + 1], last[i + 1] = total, i, segment[i]
+            state = self.arcs
             for j in range(i, n):
-                state = state.get(segment[j])
-                if state is None:
+                state = state.get(segment[j], {})
+                if "" in state or i == j:
+                    total = cost[i] - self.scores.get(segment[i:j + 1], self._worst)
+                    if total < cost[j + 1]:
+                        cost[j + 1], came[j + 1] = total, i
+                if not state:
                     break
-                piece = state.get("")
-                if piece is None or (self.bpe and cost[j + 1] == 0.0):
-                    continue
-                weight = weights.get(piece)
-                if weight is None:
-                    weight = self._weigh(before, piece)
-                if so_far + weight < cost[j + 1]:
-                    cost[j + 1], came[j + 1], last[j + 1] = so_far + weight, i, piece
-        out, j = [], n
-        while j:
-            i = self.ids.get(last[j])
-            if i is not None:
-                out.append(i)
+        out = []
+        while n:
+            out.append(segment[came[n]:n])
+            n = came[n]
+        return out[::-1]
+
+    def _first_finite(self, segment: str) -> list[str]:
+        """Pieces on the only path without an infinite weight, trying longer pieces first.
+
+        A position from which no path goes on is never entered again.
+        """
+        n, shorter, after = len(segment), self._shorter, self._after
+        out, dead, i, before, piece = [], set(), 0, "", self._longest(segment, 0)
+        while True:
+            finite = after.get(before) or {}
+            while piece:
+                ok = finite.get(piece)
+                if ok is None:
+                    ok = self._weigh(before, piece)
+                if ok and i + len(piece) not in dead:
+                    break
+                piece = shorter.get(piece, "")
+            if piece:
+                out.append(piece)
+                i += len(piece)
+                if i == n:
+                    return out
+                before, piece = piece, self._longest(segment, i)
             else:
-                out += [self.bytes[b] for b in reversed(last[j].encode())] if self.bytes else [self.unknown]
-            j = came[j]
-        return array("i", reversed(out)).tobytes()
+                dead.add(i)
+                last = out.pop()
+                i -= len(last)
+                before, piece = out[-1] if out else "", shorter.get(last, "")
+
+    def _longest(self, segment: str, i: int) -> str:
+        """The longest piece at a position, or the character there if none starts with it."""
+        state, piece = self.arcs, segment[i]
+        for j in range(i, len(segment)):
+            state = state.get(segment[j])
+            if state is None:
+                break
+            piece = state.get("", piece)
+        return piece
 
     def _encoded(self, segment: str) -> bytes:
-        ids = self._shortest_path(segment)
+        """Ids of a segment's best path as packed 32-bit integers, remembered for short segments."""
+        ids = array("i")
+        for piece in self._first_finite(segment) if self.bpe else self._cheapest(segment):
+            i = self.ids.get(piece)
+            if i is not None:
+                ids.append(i)
+            else:
+                ids.extend([self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown])
+        ids = ids.tobytes()
         if len(segment) <= 64:
             if len(self._known) >= REMEMBERED:
                 self._known.clear()
