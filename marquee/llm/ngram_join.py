@@ -29,8 +29,8 @@ from marquee.session import stored
 INSIDE = byte_class(" \t\n\v\f\r")
 #: A token in the prefixes of this many documents is common; the most common ones, up to a bound, go last.
 COMMON, MOST_COMMON = 24, 1 << 18
-#: Largest prefix extension, and the documents of one block in a comparison of whole sets.
-LONGEST_EXTENSION, BLOCK = 16, 512
+#: Documents of one block in a comparison of whole sets.
+BLOCK = 512
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -98,8 +98,9 @@ def _common_tokens(documents: DataFrame, width: int, percent: int) -> tuple[np.n
 def _prefixes(text: Column, width: int, percent: int, common) -> Column:
     """Prefix tokens with common ones last, and how many of them a candidate must share.
 
-    The expected candidates of a prefix are the documents under its common
-    tokens. Each doubling asks for one more shared token and adds one to the prefix.
+    A prefix is lengthened by a quarter, and by one more token for each doubling
+    of the documents expected under its common tokens; a candidate must share as
+    many tokens as the extension has, and one.
     """
     def run(texts: pa.Array) -> pa.Array:
         tokens, counts = common.value
@@ -108,10 +109,10 @@ def _prefixes(text: Column, width: int, percent: int, common) -> Column:
             at = np.minimum(np.searchsorted(tokens, s), max(len(tokens) - 1, 0))
             held = np.where(tokens[at] == s, counts[at], 0) if len(tokens) else np.zeros(len(s), dtype=np.int64)
             order, k = np.argsort(held, kind="stable"), _prefix_length(len(s), percent)
-            cost = int(held[order[:k]].sum())
-            need = min(1 + (cost // COMMON).bit_length(), LONGEST_EXTENSION, len(s) - k + 1)
+            cost = int(held[order[:k]].sum()) // COMMON
+            need = max(1, min(1 + k // 4 + cost.bit_length(), len(s) - k + 1))
             tops.append(s[order[:k + need - 1]])
-            needs.append(max(need, 1))
+            needs.append(need)
         return pa.StructArray.from_arrays([_lists(tops), pa.array(needs, pa.int32())], ["prefix", "need"])
 
     return F.arrow_udf(run, "prefix array<long>, need int")(text)
@@ -128,7 +129,7 @@ class _Join:
             .join(sets.select("doc_id", "n"), "doc_id").select("doc_id", "n", "p.prefix", "p.need"), "shingle_prefixes")
 
     def postings(self) -> DataFrame:
-        """``(token, doc_id)`` for every prefix token that at least two documents hold."""
+        """``(token, doc_id, n, place)`` for every prefix token that at least two documents hold."""
         indexed = F.slice("prefix", 1, (F.col("n") - F.ceil(F.col("n") * self.percent / 100) + 1).cast("int"))
         repeated = (self.sets.select(F.explode(indexed).alias("token")).groupBy("token").count().filter("count > 1"))
         bloom = self.sets.sparkSession.sparkContext.broadcast(
@@ -137,20 +138,24 @@ class _Join:
         def screen(tokens: pa.Array) -> pa.Array:
             values, offsets = tokens.flatten().to_numpy(), tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
             held = bloom.value.may_hold(values)
+            places = np.arange(len(values)) - np.repeat(offsets[:-1], np.diff(offsets))
             kept = np.concatenate(([0], np.cumsum(held)))[offsets].astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(kept), pa.array(values[held]))
+            return pa.ListArray.from_arrays(pa.array(kept), pa.array(places[held].astype(np.int32)))
 
-        return stored(self.sets.select(F.explode(F.arrow_udf(screen, "array<long>")(indexed)).alias("token"), "doc_id"),
-                      "shingle_postings")
+        return stored(self.sets.select("doc_id", "n", "prefix", F.explode(F.arrow_udf(screen, "array<int>")(indexed)).alias("place"))
+                      .select(F.get("prefix", "place").alias("token"), "doc_id", "n", "place"), "shingle_postings")
+
+    def may_link(self, u: str, v: str) -> Column:
+        """Whether two documents' sizes, and the tokens left from their first shared one on, allow a link."""
+        left = F.least(F.col(f"{u}.n") - F.col(f"{u}.place"), F.col(f"{v}.n") - F.col(f"{v}.place"))
+        return left * (100 + self.percent) >= (F.col(f"{u}.n") + F.col(f"{v}.n")) * self.percent
 
     def linked(self, pairs: DataFrame) -> DataFrame:
         """Those of some distinct pairs ``(u, v)`` whose sets are similar enough."""
-        u = self.sets.select(F.col("doc_id").alias("u"), F.col("n").alias("nu"), F.col("prefix").alias("pu"), F.col("need").alias("mu"))
-        v = self.sets.select(F.col("doc_id").alias("v"), F.col("n").alias("nv"), F.col("prefix").alias("pv"), F.col("need").alias("mv"))
-        candidates = stored(
-            pairs.join(v, "v").join(u, "u")
-            .filter(F.least("nu", "nv") * 100 >= F.greatest("nu", "nv") * self.percent)
-            .filter(F.size(F.array_intersect("pu", "pv")) >= F.least("mu", "mv")).select("u", "v"), "candidates")
+        u = self.sets.select(F.col("doc_id").alias("u"), F.col("prefix").alias("pu"), F.col("need").alias("mu"))
+        v = self.sets.select(F.col("doc_id").alias("v"), F.col("prefix").alias("pv"), F.col("need").alias("mv"))
+        candidates = stored(pairs.join(v, "v").join(u, "u")
+                            .filter(F.size(F.array_intersect("pu", "pv")) >= F.least("mu", "mv")).select("u", "v"), "candidates")
         sets = self.whole_sets(candidates.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct())
         both = (candidates.join(sets.withColumnsRenamed({"doc_id": "v", "tokens": "tv"}), "v")
                 .join(sets.withColumnsRenamed({"doc_id": "u", "tokens": "tu"}), "u"))
@@ -230,9 +235,10 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     join = _Join(documents.select("doc_id", "text"), classes.select(F.col("first").alias("doc_id"), "n"), width, percent)
 
     postings = join.postings()
-    tokens = postings.groupBy("token").agg(F.min("doc_id").alias("u"), F.count("*").alias("holders"))
-    stars = (postings.withColumnRenamed("doc_id", "v").join(tokens.filter("holders > 1"), "token")
-             .filter("u != v").select("u", "v").distinct())
+    tokens = postings.groupBy("token").agg(F.min(F.struct("doc_id", "n", "place")).alias("a"), F.count("*").alias("holders"))
+    stars = (postings.select("token", F.struct("doc_id", "n", "place").alias("b"))
+             .join(tokens.filter("holders > 1").drop("holders"), "token").filter("a.doc_id != b.doc_id")
+             .filter(join.may_link("a", "b")).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct())
     links = stored(join.linked(stars), "shingle_links")
 
     found = connected_components(links)
@@ -244,9 +250,10 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
                                       F.min("component").alias("low"), F.max("component").alias("high"))
         .filter("low != high").select("token", "first", "holders"), "open_tokens")
     rare = labelled.join(open_tokens.filter(F.col("holders") <= COMMON), "token")
-    pairs = (rare.select("token", F.col("doc_id").alias("u"), F.col("component").alias("cu"))
-             .join(rare.select("token", F.col("doc_id").alias("v"), F.col("component").alias("cv")), "token")
-             .filter("u < v and cu != cv").select("u", "v").distinct())
+    rare = rare.select("token", F.struct("doc_id", "component", "n", "place").alias("a"))
+    pairs = (rare.join(rare.withColumnRenamed("a", "b"), "token")
+             .filter("a.doc_id < b.doc_id and a.component != b.component").filter(join.may_link("a", "b"))
+             .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct())
     wide = stored(labelled.join(open_tokens.filter(F.col("holders") > COMMON), "token")
                   .select("first", "doc_id", "component").distinct(), "wide_postings")
     families = connected_components(wide.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
