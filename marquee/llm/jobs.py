@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, license_scan, ngram_join, piece_transducer, sharding, topk_search, url_filter
+from marquee.llm import exact_dedup, language_id, license_scan, line_dedup, ngram_join, piece_transducer, sharding, topk_search, url_filter
 from marquee.session import ship_package, stored, work_dir
 
 SHARDS = 24
@@ -92,3 +92,11 @@ def default_model() -> str:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of four-word shingles and near-copy component of every document, at a similarity of 0.85."""
     return ngram_join.near_copies(_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, dropped lines and the checksum of what stays of every document."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    index = line_dedup.LineIndex.empty(spark).add(documents)
+    return line_dedup.drop_repeated_lines(documents, index).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
