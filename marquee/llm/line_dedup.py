@@ -10,13 +10,12 @@ of an index built from the documents that remain.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +33,8 @@ def _keys(text: str | None) -> list[bytes | None]:
     return [hashlib.blake2b(x.encode().lower(), digest_size=16).digest() if len(x) >= SHORTEST else None for x in lines]
 
 
-def line_keys(text: Column) -> Column:
-    """Keys of a text's lines, in order; a null or empty text is one empty line."""
-    return F.arrow_udf(lambda texts: pa.array([_keys(t) for t in texts.to_pylist()], pa.list_(pa.binary())),
-                       "array<binary>")(text)
+def _as_array(keys: list[list[bytes | None]]) -> pa.Array:
+    return pa.array(keys, pa.list_(pa.binary()))
 
 
 @dataclass
@@ -69,34 +66,40 @@ class LineIndex:
         counts = stored(holders.groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first")), "line_counts")
         now = counts.filter("documents > 1").select("key", F.lit(1).alias("now"))
         before = self.counts.filter("documents > 1").select("key", F.lit(1).alias("before"))
+        shard = F.pmod(F.conv(F.hex(F.substring("key", 9, 4)), 16, 10).cast("long"), F.lit(self.shards)).cast("int")
         changes = (now.join(before, "key", "full_outer").filter("now is null or before is null")
-                   .select(self.shard_of(F.col("key")).alias("shard"), F.xxhash64("key").alias("line"),
-                           F.col("now").isNotNull().alias("added"), F.lit(None).cast("binary").alias("tables")))
-        old = self.filters.select("shard", F.lit(None).cast("long").alias("line"), F.lit(None).cast("boolean").alias("added"), "tables")
+                   .select(shard.alias("shard"), "key", F.col("now").isNotNull().alias("added"),
+                           F.lit(None).cast("binary").alias("tables")))
+        old = self.filters.select("shard", F.lit(None).cast("binary").alias("key"), F.lit(None).cast("boolean").alias("added"), "tables")
         filters = changes.unionByName(old).groupBy("shard").applyInPandas(_changed_filter, "shard int, tables binary")
         return LineIndex(holders, counts, stored(filters, "line_filters"), self.shards)
 
-    def shard_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key, F.lit("shard")), F.lit(self.shards)).cast("int")
-
-    def screen(self, keyed: DataFrame) -> DataFrame:
-        """Add ``possible``: those of ``keys`` that may be repeated lines; all once the filters outgrow a broadcast."""
+    def possible_repeats(self) -> Callable[[Column], Column]:
+        """A function of a text column: keys of its lines that may be repeated; all once the filters outgrow a broadcast."""
         if (self.filters.agg(F.sum(F.octet_length("tables"))).first()[0] or 0) > MAX_FILTER_BYTES:
-            return keyed.withColumn("possible", F.array_compact("keys"))
+            return lambda text: F.arrow_udf(
+                lambda texts: _as_array([[k for k in _keys(t.as_py()) if k] for t in texts]), "array<binary>")(text)
         filters = {r["shard"]: CuckooFilter(_tables(r["tables"])) for r in self.filters.collect()}
-        shared = self.filters.sparkSession.sparkContext.broadcast(filters)
+        shared, shards = self.filters.sparkSession.sparkContext.broadcast(filters), self.shards
 
-        def test(lines: pa.Array, shards: pa.Array) -> pa.Array:
-            values, shard = lines.flatten().to_numpy(zero_copy_only=False), shards.flatten().to_numpy(zero_copy_only=False)
-            held = np.zeros(len(values), dtype=bool)
+        def screen(texts: pa.Array) -> pa.Array:
+            keys = [[k for k in _keys(t.as_py()) if k] for t in texts]
+            flat = [k for own in keys for k in own]
+            lines, shard = _places(flat, shards)
+            held = np.zeros(len(flat), dtype=bool)
             for s in np.unique(shard):
                 if s in shared.value:
-                    held[shard == s] = shared.value[s].may_hold(values[shard == s])
-            return pa.ListArray.from_arrays(pc.subtract(lines.offsets, lines.offsets[0]), pa.array(held))
+                    held[shard == s] = shared.value[s].may_hold(lines[shard == s])
+            held = iter(held)
+            return _as_array([[k for k in own if next(held)] for own in keys])
+
+        return F.arrow_udf(screen, "array<binary>")
+
 
-        held = F.arrow_udf(test, "array<boolean>")(F.transform("keys", lambda k: F.xxhash64(k)), F.transform("keys", self.shard_of))
-        return (keyed.withColumn("held", held)
-                .withColumn("possible", F.filter("keys", lambda k, i: k.isNotNull() & F.get("held", i))).drop("held"))
+def _places(keys: list[bytes], shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each line's key that the filters hold, and its shard."""
+    data = np.frombuffer(b"".join(keys), dtype=np.uint8).reshape(-1, 16)
+    return data[:, :8].copy().view(np.int64)[:, 0], data[:, 8:12].copy().view(">u4")[:, 0].astype(np.int64) % shards
 
 
 def _tables(data: bytes) -> np.ndarray:
@@ -107,15 +110,17 @@ def _changed_filter(group: pd.DataFrame) -> pd.DataFrame:
     old = group["tables"].dropna()
     changed = CuckooFilter(_tables(old.iloc[0]) if len(old) else None)
     lines = group[group["tables"].isna()]
-    added = lines["added"].astype(bool)
-    changed.delete(lines["line"][~added].to_numpy(dtype=np.int64))
-    changed.insert(lines["line"][added].to_numpy(dtype=np.int64))
+    added = lines["added"].to_numpy(dtype=bool)
+    keys = _places(lines["key"].to_list(), 1)[0]
+    changed.delete(keys[~added])
+    changed.insert(keys[added])
     return pd.DataFrame({"shard": group["shard"][:1], "tables": [changed.tables.tobytes()]})
 
 
 def _holders(documents: DataFrame) -> DataFrame:
-    keys = F.array_distinct(F.array_compact(line_keys(F.col("text"))))
-    return documents.filter("doc_id is not null").select(F.explode(keys).alias("key"), "doc_id").distinct()
+    """Once per document and line that counts."""
+    keys = F.arrow_udf(lambda texts: _as_array([list({k for k in _keys(t.as_py()) if k}) for t in texts]), "array<binary>")
+    return documents.filter("doc_id is not null").select(F.explode(keys("text")).alias("key"), "doc_id").distinct()
 
 
 def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
@@ -126,15 +131,15 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     repeats. The other lines stay in order. A null text becomes an empty one,
     and documents with a null id keep all lines.
     """
-    keyed = documents.select("doc_id", "text", line_keys(F.col("text")).alias("keys"))
-    screened = index.screen(keyed)
+    text = F.coalesce("text", F.lit(""))
+    screened = documents.select("doc_id", text.alias("text")).withColumn("possible", index.possible_repeats()(text))
     found = (screened.select("doc_id", F.explode(F.array_distinct("possible")).alias("key"))
              .join(index.counts.filter("documents > 1"), "key").filter(F.col("doc_id") > F.col("first"))
              .groupBy("doc_id").agg(F.collect_set("key").alias("drop")))
-    free = F.size("possible") == 0
-    quiet = screened.filter(free).select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                                         F.size("keys").cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
-    busy = screened.filter(~free).select("doc_id", "text").join(found, "doc_id", "left")
+    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
+    quiet = screened.filter(F.size("possible") == 0).select(
+        "doc_id", "text", lines.cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
+    busy = screened.filter(F.size("possible") > 0).select("doc_id", "text").join(found, "doc_id", "left")
     return quiet.unionByName(busy.mapInPandas(_without_lines, quiet.schema))
 
 
