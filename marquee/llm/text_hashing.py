@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
