@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, license_scan, line_dedup, ngram_join, piece_transducer, sharding, topk_search, url_filter
+from marquee.llm import exact_dedup, language_id, license_scan, line_dedup, mixing, ngram_join, piece_transducer, sharding, topk_search, url_filter
 from marquee.session import ship_package, stored, work_dir
 
 SHARDS = 24
@@ -100,3 +100,27 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     index = line_dedup.LineIndex.empty(spark).add(documents)
     return line_dedup.drop_repeated_lines(documents, index).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+#: Shares of the tokens that each kind of document should have in the mixture.
+DOMAIN_WEIGHTS = {"clean": 0.94, "poor": 0.04, "toxic": 0.02}
+
+
+def train_domains(spark: SparkSession, data_dir: str) -> mixing.DomainModel:
+    """The domain classifier, trained on the labelled documents."""
+    labels = _table(spark, data_dir, "labels").dropDuplicates(["doc_id"])
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
+    return mixing.train(_table(spark, data_dir, "documents").join(labels.select("doc_id", domain.alias("domain")), "doc_id"))
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domain posteriors, rate and whole copies of every document in a mixture of mostly clean text."""
+    documents = _table(spark, data_dir, "documents")
+    model = train_domains(spark, data_dir)
+    members = stored(documents.select("doc_id", mixing.membership(F.col("text"), model, documents).alias("m"))
+                     .select("doc_id", "m.*"), "domain_members")
+    steps = mixing.fit_rates(members, mixing.reachable_targets(members, DOMAIN_WEIGHTS, model.domains))
+    return (members.withColumn("rate", mixing.rate_of(F.col("posteriors"), steps))
+            .select("doc_id", F.col("tokens").alias("n_tokens"),
+                    *[F.get("posteriors", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(model.domains)],
+                    "rate", mixing.copies(F.col("rate"), F.col("doc_id")).alias("copies")))
