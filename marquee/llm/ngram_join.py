@@ -29,8 +29,8 @@ from marquee.session import stored
 INSIDE = byte_class(" \t\n\v\f\r")
 #: A token in the prefixes of this many documents is common; the most common ones, up to a bound, go last.
 COMMON, MOST_COMMON = 24, 1 << 18
-#: Documents of one block in a comparison of whole sets.
-BLOCK = 512
+#: Documents of one block in a comparison of whole sets, and shingles they may have together.
+BLOCK, BLOCK_SHINGLES = 512, 300_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -172,17 +172,23 @@ class _Join:
                       .select("doc_id", _whole_set(F.col("text"), self.width).alias("tokens")), "shingle_sets")
 
     def linked_in_blocks(self, members: DataFrame) -> DataFrame:
-        """Links between components among ``members(family, component, doc_id)``, comparing whole sets.
+        """Links between components among ``members(family, component, doc_id, n)``, comparing whole sets.
 
         A family's largest component is never compared with itself. Its
-        documents and the others are dealt into blocks, and each task compares
-        two blocks.
+        documents and the others are dealt into blocks of bounded size, and
+        each task compares two blocks.
         """
-        sizes = members.groupBy("family", "component").count()
-        cores = sizes.groupBy("family").agg(F.max_by("component", "count").alias("core"), F.max("count").alias("inside"),
-                                            F.sum("count").alias("all"))
-        dealt = (members.join(cores, "family")
-                 .withColumn("cores", F.ceil(F.col("inside") / BLOCK)).withColumn("others", F.ceil((F.col("all") - F.col("inside")) / BLOCK))
+        sizes = members.groupBy("family", "component").agg(F.count("*").alias("documents"), F.sum("n").alias("shingles"))
+        total, largest = F.struct(F.sum("documents").alias("documents"), F.sum("shingles").alias("shingles")), F.max(
+            F.struct("documents", "shingles", "component"))
+
+        def blocks(documents: Column, shingles: Column) -> Column:
+            return F.greatest(F.ceil(documents / BLOCK), F.ceil(shingles / BLOCK_SHINGLES))
+
+        cores = sizes.groupBy("family").agg(total.alias("all"), largest.alias("core")).select(
+            "family", "core.component", blocks(F.col("core.documents"), F.col("core.shingles")).alias("cores"),
+            blocks(F.col("all.documents") - F.col("core.documents"), F.col("all.shingles") - F.col("core.shingles")).alias("others"))
+        dealt = (members.join(cores.withColumnRenamed("component", "core"), "family")
                  .withColumn("is_core", F.col("component") == F.col("core"))
                  .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.when(F.col("is_core"), F.col("cores")).otherwise(F.col("others")))))
         tasks = F.expr("""if(is_core,
@@ -255,9 +261,9 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
              .filter("a.doc_id < b.doc_id and a.component != b.component").filter(join.may_link("a", "b"))
              .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct())
     wide = stored(labelled.join(open_tokens.filter(F.col("holders") > COMMON), "token")
-                  .select("first", "doc_id", "component").distinct(), "wide_postings")
+                  .select("first", "doc_id", "component", "n").distinct(), "wide_postings")
     families = connected_components(wide.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
-    members = (wide.select("doc_id", "component").distinct()
+    members = (wide.select("doc_id", "component", "n").distinct()
                .join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id"))
     links = links.unionByName(join.linked(pairs)).unionByName(join.linked_in_blocks(stored(members, "families")))
 
