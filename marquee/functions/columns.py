@@ -32,22 +32,25 @@ def is_profitable(roi_col: str | Column = "roi", threshold: float = 0.0,
     return F.when(hit, 1).otherwise(0).cast("int")
 
 
-_COUNTRY_NAMES = "array<struct<name:string>>"
+def is_one_json_value(text: str | Column) -> Column:
+    """Whether the whole text is one JSON value; parsers stop after the first and ignore what follows."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col_of(text), F.lit("]"))) == 1, F.lit(False))
 
 
-def main_country(json_col: str | Column = "production_countries") -> Column:
-    """Name of the first production country, 'Unknown' when absent or unreadable."""
-    parsed = F.from_json(col_of(json_col), _COUNTRY_NAMES)
-    first = F.get(parsed, 0)
-    return F.coalesce(first.getField("name"), F.lit("Unknown"))
+_COUNTRY_NAMES = "array<struct<name:string>>"
 
 
 def known_main_country(json_col: str | Column = "production_countries") -> Column:
     """Name of the first production country, NULL when absent or unreadable."""
-    parsed = F.from_json(col_of(json_col), _COUNTRY_NAMES)
+    parsed = F.when(is_one_json_value(json_col), F.from_json(col_of(json_col), _COUNTRY_NAMES))
     return F.get(parsed, 0).getField("name")
 
 
+def main_country(json_col: str | Column = "production_countries") -> Column:
+    """Name of the first production country, 'Unknown' when absent or unreadable."""
+    return F.coalesce(known_main_country(json_col), F.lit("Unknown"))
+
+
 # Character classes spelled out so that letters, digits and white space are
 # the Unicode ones, not just ASCII.
 _URL = r"(?U)(http|www)\S+"
@@ -75,10 +78,6 @@ def clean_text(c: str | Column, min_word_length: int = 2, tag_list: bool = False
     return F.array_join(words, " ")
 
 
-def year_of(c: str | Column) -> Column:
-    return F.year(col_of(c)).cast("int")
-
-
 def cosine(a: str | Column, b: str | Column) -> Column:
     """Cosine similarity of two float arrays in double; 0 when either is all zeros."""
     a, b = col_of(a), col_of(b)

@@ -1,36 +1,22 @@
 """Global running totals, positions and average ranks without a one-partition window.
 
-A window with no ``partitionBy`` moves every row into one task. Instead the
-rows are cut into key ranges at split points drawn from a bounded sample; each
-range is ranked by its own window and shifted by the total of the ranges
-before it. Split points compare whole sort keys (including the tie-breaker),
-so even a value shared by a third of the rows is spread over several ranges.
+A window with no ``partitionBy`` moves every row into one task. Instead Spark
+range-partitions the rows by the whole sort key, tie-breaker included, so even
+a value shared by a third of the rows is spread over several ranges. Each row's
+range number is written once; each range is then ranked by its own window and
+shifted by the total of the ranges before it.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
-SAMPLE_PER_RANGE = 64
-
-
-def _key(cols: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
+from marquee.session import stored
 
-
-def _range_index(order_cols: list[str], splits: list[tuple]) -> Column:
-    if not splits:
-        return F.lit(0)
-    key = _key(order_cols)
-    terms = [F.when(key > F.struct(*[F.lit(v) for v in s]), 1).otherwise(0) for s in splits]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+ROWS_PER_RANGE = 2_000_000
 
 
 def running_total(df: DataFrame, order_cols: list[str], weight: str | None = None,
@@ -44,18 +30,14 @@ def running_total(df: DataFrame, order_cols: list[str], weight: str | None = Non
     """
     by = by or []
     w_col = F.col(weight) if weight else F.lit(1)
-    n = df.count()
-    n_ranges = max(1, math.ceil(n / rows_per_range))
-    splits: list[tuple] = []
-    if n_ranges > 1:
-        fraction = min(1.0, SAMPLE_PER_RANGE * n_ranges / n)
-        sample = sorted(tuple(r) for r in df.select(*order_cols).sample(False, fraction, seed=7).collect())
-        step = max(1, len(sample) // n_ranges)
-        splits = [sample[i] for i in range(step, len(sample), step)][: n_ranges - 1]
-    ranged = df.withColumn("_range", _range_index(order_cols, splits))
+    ranges = max(1, math.ceil(df.count() / rows_per_range))
+    if ranges == 1:
+        ranged = df.withColumn("_range", F.lit(0))
+    else:
+        ranged = stored(df.repartitionByRange(ranges, *order_cols).withColumn("_range", F.spark_partition_id()), "ranges")
     within = Window.partitionBy(*by, "_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local", F.sum(w_col).over(within))
-    if not splits:
+    if ranges == 1:
         return ranged.withColumnRenamed("_local", name).drop("_range")
     totals = ranged.groupBy(*by, "_range").agg(F.sum(w_col).alias("_size"))
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +48,7 @@ def running_total(df: DataFrame, order_cols: list[str], weight: str | None = Non
 
 
 def average_ranks(df: DataFrame, value: str, by: list[str] | None = None,
-                  name: str = "avg_rank") -> DataFrame:
+                  name: str = "avg_rank", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Attach the average rank (ties share the mean of their ranks, from 1) of
     ``value`` within each ``by`` group.
 
@@ -76,7 +58,7 @@ def average_ranks(df: DataFrame, value: str, by: list[str] | None = None,
     """
     by = by or []
     distinct = df.groupBy(*by, value).agg(F.count("*").alias("_c"))
-    cum = running_total(distinct, [value], "_c", by, "_cum")
+    cum = running_total(distinct, [value], "_c", by, "_cum", rows_per_range)
     ranks = cum.select(*by, value, (F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(name))
     return df.join(ranks, [*by, value])
 

@@ -7,10 +7,10 @@ evaluation scales with the scored table and never collects it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.ranking import running_total
+from marquee.functions.ranking import ROWS_PER_RANGE, running_total
 from marquee.functions.stats import normal_quantile
 from marquee.operators.prepare import attach
 
@@ -87,9 +87,10 @@ def auc_of(scored: DataFrame, y: str = "y", s: str = "s") -> float | None:
     return None if row is None else row["auc"]
 
 
-def residual_qq(residuals: DataFrame, value: str = "residual", key: str = "id") -> DataFrame:
+def residual_qq(residuals: DataFrame, value: str = "residual", key: str = "id",
+                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Rank residuals (ties by key) and attach normal Q-Q positions at Filliben's plotting positions."""
-    ranked = running_total(residuals, [value, key], name="rank")
+    ranked = running_total(residuals, [value, key], name="rank", rows_per_range=rows_per_range)
     n = residuals.agg(F.count("*").alias("n"))
     r, nn = F.col("rank").cast("double"), F.col("n").cast("double")
     last = F.pow(F.lit(0.5), 1.0 / nn)
@@ -98,15 +99,3 @@ def residual_qq(residuals: DataFrame, value: str = "residual", key: str = "id")
          .otherwise((r - 0.3175) / (nn + 0.365)))
     return (attach(ranked, n).withColumn("rank", F.col("rank").cast("int"))
             .withColumn("theoretical", normal_quantile(m)).drop("n"))
-
-
-def fold_summary(scores: DataFrame, group: str = "model", score: str = "score") -> DataFrame:
-    """Attach the mean and population std of each group's fold scores."""
-    stats = scores.groupBy(group).agg(F.avg(score).alias("mean"), F.stddev_pop(score).alias("std"))
-    return scores.join(stats, group)
-
-
-def cumulative_share(df: DataFrame, value: str, order: list, name: str = "cumulative") -> DataFrame:
-    """Running sum of ``value`` in ``order`` over a small table (e.g. feature importances)."""
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(name, F.sum(value).over(w))

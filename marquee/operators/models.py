@@ -21,7 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.ranking import running_total
+from marquee.functions.ranking import ROWS_PER_RANGE, running_total
 from marquee.operators import evaluation as E
 from marquee.operators import features as X
 
@@ -191,12 +191,13 @@ def importances(model: ForestModel) -> list[tuple[str, float]]:
     return list(zip(model.info.features, [float(v) for v in vals]))
 
 
-def stratified_folds(frame: DataFrame, n_folds: int, label, seed: int = 42) -> DataFrame:
+def stratified_folds(frame: DataFrame, n_folds: int, label, seed: int = 42,
+                     rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Fold numbers from a seeded hash of the id, dealt round-robin within each
     class so that every fold's class counts are within one of each other."""
     keyed = (frame.withColumn("_cls", label)
              .withColumn("_h", F.xxhash64(F.lit(seed), F.col("id"))))
-    ranked = running_total(keyed, ["_h", "id"], by=["_cls"], name="_pos")
+    ranked = running_total(keyed, ["_h", "id"], by=["_cls"], name="_pos", rows_per_range=rows_per_range)
     return ranked.withColumn("fold", F.pmod(F.col("_pos") - 1, F.lit(n_folds)).cast("int")).drop("_cls", "_h", "_pos")
 
 

@@ -13,11 +13,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import is_one_json_value
 from marquee.operators import ingest as I
 from marquee.operators import ledger as L
 from marquee.operators.prepare import attach
 from marquee.session import work_dir
-from marquee.sources.catalog import LENGTH_LIMITS, Catalog
+from marquee.sources.catalog import LENGTH_LIMITS, Catalog, table_path
 
 DEFAULT_CLOCK = dt.datetime(2025, 7, 1)
 
@@ -32,7 +33,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def _judged(cat: Catalog) -> DataFrame:
-    return I.judge(I.distinct_payloads(cat.movie_payloads))
+    return I.judge(cat.movie_payloads)
 
 
 def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,57 +42,87 @@ def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_movie_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per detail response that can be applied."""
     return I.parse_rows(I.good(_judged(Catalog(spark, data_dir))))
 
 
 def ingest_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed, new, updated and failed responses per ingest run."""
     cat = Catalog(spark, data_dir)
     return I.batch_stats(_judged(cat), cat.movies)
 
 
+def apply_payloads(stored: DataFrame, judged: DataFrame) -> DataFrame:
+    """The catalogue after applying the good responses in ``judged``; new films get ids of their own."""
+    return I.number_new_films(I.merge_fold(stored, I.fold_fields(I.good(judged))))
+
+
+def _write_films(cat: Catalog, out: str) -> DataFrame:
+    return write_snapshot(apply_payloads(cat.movies, _judged(cat)), table_path(out, "movies"))
+
+
+def _write_links(cat: Catalog, films: DataFrame, out: str) -> DataFrame:
+    links = I.genre_links_table(I.good(_judged(cat)), cat.movie_genres, films, cat.genres)
+    return write_snapshot(links, table_path(out, "movie_genres"))
+
+
+def _write_credits(cat: Catalog, films: DataFrame, out: str) -> DataFrame:
+    return write_snapshot(I.credits_table(I.good(_judged(cat)), cat.credits, films), table_path(out, "credits"))
+
+
+def _write_keywords(cat: Catalog, films: DataFrame, out: str) -> DataFrame:
+    return write_snapshot(I.keywords_table(I.good(_judged(cat)), cat.movie_keywords, films), table_path(out, "movie_keywords"))
+
+
+def _with_api_id(table: DataFrame, films: DataFrame) -> DataFrame:
+    return table.join(films.select(F.col("id").alias("movie_id"), "api_id"), "movie_id")
+
+
 def link_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre links after ingest, written as the updated link table."""
-    cat = Catalog(spark, data_dir)
-    links = I.link_genres(I.good(_judged(cat)), cat.movie_genres, cat.movies, cat.genres)
-    return write_snapshot(links, work_dir(spark, "movie_genres"))
+    cat, out = Catalog(spark, data_dir), work_dir(spark, "movie_genres")
+    films = _write_films(cat, out)
+    genres = cat.genres.select(F.col("id").alias("genre_id"), F.col("api_id").alias("genre_api_id"))
+    return (_with_api_id(_write_links(cat, films, out), films).join(genres, "genre_id")
+            .select("api_id", "genre_id", "genre_api_id"))
 
 
 def replace_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = Catalog(spark, data_dir)
-    out = I.replace_credits(I.good(_judged(cat)), cat.credits, cat.movies)
-    return write_snapshot(out, work_dir(spark, "credits"))
+    """Cast and crew after ingest, written as the updated credits table."""
+    cat, out = Catalog(spark, data_dir), work_dir(spark, "credits")
+    films = _write_films(cat, out)
+    return _with_api_id(_write_credits(cat, films, out), films).select(
+        "api_id", "credit_type", "person_id", "name", "character", "job", "department", "order")
 
 
 def replace_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    cat = Catalog(spark, data_dir)
-    out = I.replace_keywords(I.good(_judged(cat)), cat.movie_keywords, cat.movies)
-    return write_snapshot(out, work_dir(spark, "movie_keywords"))
-
+    """Keywords after ingest, written as the updated keywords table."""
+    cat, out = Catalog(spark, data_dir), work_dir(spark, "movie_keywords")
+    films = _write_films(cat, out)
+    return _with_api_id(_write_keywords(cat, films, out), films).select("api_id", "keyword_id", "name")
 
-def apply_payloads(stored: DataFrame, judged: DataFrame) -> DataFrame:
-    """The catalogue after applying the good responses in ``judged``."""
-    return I.merge_fold(stored, I.fold_fields(I.good(judged)))
 
+def ingest_catalogue(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Apply all landed film details and write the catalogue tables under ``out``, for ``Catalog`` to read.
 
-def ingest_movie_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Batch ingest: quarantine, upsert films, genre links, credits, keywords and
-    per-run counts, each written as a new table under ``out_dir``.
-
-    Returns the new films snapshot (one row per film, with its change tag).
-    Rerunning on the same input writes the same tables.
+    Returns the films, with a ``change`` tag. The quarantine and the counts per
+    run are written beside the tables. Applying the same responses to the
+    result again changes no row.
     """
     cat = Catalog(spark, data_dir)
-    out = out_dir or work_dir(spark, "ingest")
-    judged = I.judge(I.distinct_payloads(cat.movie_payloads)).persist()
-    good = I.good(judged)
-    write_snapshot(I.quarantine(judged), f"{out}/quarantine")
-    movies = write_snapshot(apply_payloads(cat.movies, judged), f"{out}/movies")
-    write_snapshot(I.link_genres(good, cat.movie_genres, cat.movies, cat.genres), f"{out}/movie_genres")
-    write_snapshot(I.replace_credits(good, cat.credits, cat.movies), f"{out}/credits")
-    write_snapshot(I.replace_keywords(good, cat.movie_keywords, cat.movies), f"{out}/movie_keywords")
-    write_snapshot(I.batch_stats(judged, cat.movies), f"{out}/run_stats")
-    judged.unpersist()
-    return movies.select(*I.UPSERT_COLUMNS)
+    films = _write_films(cat, out)
+    write_snapshot(cat.genres, table_path(out, "genres"))
+    _write_links(cat, films, out)
+    _write_credits(cat, films, out)
+    _write_keywords(cat, films, out)
+    write_snapshot(I.quarantine(_judged(cat)), f"{out}/quarantine")
+    write_snapshot(I.batch_stats(_judged(cat), cat.movies), f"{out}/run_stats")
+    return films
+
+
+def ingest_movie_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Films after ingest, each with what happened to it; all catalogue tables are written on the way."""
+    return ingest_catalogue(spark, data_dir, out_dir or work_dir(spark, "ingest")).select(*I.UPSERT_COLUMNS)
 
 
 def sync_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +218,7 @@ LANGUAGES = "array<struct<iso_639_1:string,name:string>>"
 
 def _json_list(col: str, schema: str) -> tuple:
     text = F.col(col)
-    is_array = F.ltrim(text).startswith("[")
+    is_array = F.ltrim(text).startswith("[") & is_one_json_value(text)
     parsed = F.when(is_array, F.from_json(text, schema))
     malformed = text.isNotNull() & parsed.isNull()
     return parsed, malformed

@@ -39,8 +39,8 @@ def test_links_only_known_genres_and_never_duplicate(spark):
     movies = movies.unionByName(spark.createDataFrame([(100, 5)], "id long, api_id long"), allowMissingColumns=True)
     links = spark.createDataFrame([(100, 1)], "movie_id long, genre_id long")
     good = I.good(I.judge(_payloads(spark, [{"id": 5, "genres": [{"id": 22}, {"id": 999}, {"id": 11}]}])))
-    got = sorted((r["api_id"], r["genre_id"]) for r in I.link_genres(good, links, movies, genres).collect())
-    assert got == [(5, 1), (5, 2)]
+    got = sorted((r["movie_id"], r["genre_id"]) for r in I.genre_links_table(good, links, movies, genres).collect())
+    assert got == [(100, 1), (100, 2)]
 
 
 def test_credits_and_keywords_are_capped(spark):
@@ -48,18 +48,19 @@ def test_credits_and_keywords_are_capped(spark):
                                  "crew": [{"id": 100 + i, "name": f"w{i}", "job": "j"} for i in range(12)]},
             "keywords": {"keywords": [{"id": i, "name": f"k{i}"} for i in range(25)]}}
     good = I.good(I.judge(_payloads(spark, [body])))
-    movies = read_table(spark, sf_dir("0.01"), "movies").limit(0)
-    credits = I.replace_credits(good, read_table(spark, sf_dir("0.01"), "credits").limit(0), movies).collect()
+    movies = spark.createDataFrame([(100, 7)], "id long, api_id long")
+    credits = I.credits_table(good, read_table(spark, sf_dir("0.01"), "credits").limit(0), movies).collect()
     cast = sorted(r["order"] for r in credits if r["credit_type"] == "cast")
     crew = [r for r in credits if r["credit_type"] == "crew"]
     assert cast == list(range(20)) and len(crew) == 10 and all(r["order"] is None for r in crew)
-    kws = I.replace_keywords(good, read_table(spark, sf_dir("0.01"), "movie_keywords").limit(0), movies).collect()
+    kws = I.keywords_table(good, read_table(spark, sf_dir("0.01"), "movie_keywords").limit(0), movies).collect()
     assert sorted(r["keyword_id"] for r in kws) == list(range(20))
 
 
 def test_main_country_cases(spark):
-    df = spark.createDataFrame([(None,), ("[]",), ("{bad",), ("[{}]",), ('[{"name":"Peru"}]',)], "c string")
-    assert [r[0] for r in df.select(main_country("c")).collect()] == ["Unknown"] * 4 + ["Peru"]
+    texts = [None, "[]", "{bad", "[{}]", '[{"name":"Peru"}] x', '[{"name":"Peru"}] []', '[{"name":"Peru"}]', ' [{"name":"Peru"}]\n']
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    assert [r[0] for r in df.select(main_country("c")).collect()] == ["Unknown"] * 6 + ["Peru"] * 2
 
 
 def test_roi_population_rules(spark):

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import ingest as I
+from marquee.plans import catalogue
 from marquee.plans import ingest as plan
 from marquee.sources.catalog import LENGTH_LIMITS, read_table
 from tests.conftest import DATA_DIR, sf_dir
@@ -141,7 +142,7 @@ def test_ingest_matches_sequential_replay(spark, folder):
 
 def test_folds_of_batches_merge_to_the_whole(spark):
     folder = sf_dir("0.01")
-    judged = I.judge(I.distinct_payloads(read_table(spark, folder, "movie_payloads")))
+    judged = I.judge(read_table(spark, folder, "movie_payloads"))
     good = I.good(judged)
     whole = I.fold_fields(good)
     # split by landing parity, which interleaves early and late fetches
@@ -176,7 +177,42 @@ def test_quarantine_reasons(spark):
     schema = read_table(spark, sf_dir("0.01"), "movie_payloads").schema
     t = dt.datetime(2024, 1, 1)
     bodies = [None, '{"id": 1, "title": "x"', '[1]', '{"title": "x"}', '{"id": "7"}',
-              '{"id": 2, "title": null}', '{"id": 3, "title": "' + "a" * 501 + '"}', '{"id": 4}']
+              '{"id": 2, "title": null}', '{"id": 3, "title": "' + "a" * 501 + '"}', '{"id": 4}',
+              '{"id": 5} trailing', '{"id": 5}{"id": 6}', '"text"']
     rows = [(i, 1, i, t, t, 200, b) for i, b in enumerate(bodies)]
     got = {r["payload_id"]: r["reason"] for r in I.quarantine(I.judge(spark.createDataFrame(rows, schema))).collect()}
-    assert got == {0: "no_body", 1: "bad_json", 2: "bad_json", 3: "no_id", 4: "no_id", 5: "null_title", 6: "too_long"}
+    assert got == {0: "no_body", 1: "bad_json", 2: "bad_json", 3: "no_id", 4: "no_id", 5: "null_title", 6: "too_long",
+                   8: "bad_json", 9: "bad_json", 10: "bad_json"}
+
+
+def _rows(spark, out, name):
+    return sorted(read_table(spark, out, name).collect(), key=repr)
+
+
+def test_ingested_tables_are_a_catalogue(spark, tmp_path):
+    """Ids are unique, child tables are whole, later jobs run on them, and a second ingest changes nothing."""
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    plan.ingest_catalogue(spark, sf_dir("0.01"), first)
+    read_table(spark, sf_dir("0.01"), "movie_payloads").write.parquet(f"{first}/movie_payloads.parquet")
+    films = read_table(spark, first, "movies")
+    assert films.filter("id is null").count() == 0 and films.select("id").distinct().count() == films.count()
+    for name in ("credits", "movie_keywords"):
+        table = read_table(spark, first, name)
+        assert table.filter("id is null or movie_id is null").count() == 0
+        assert table.select("id").distinct().count() == table.count()
+        assert table.join(films.select(F.col("id").alias("movie_id")), "movie_id", "left_anti").count() == 0
+    assert read_table(spark, first, "credits").filter("profile_path is not null and created_at is not null").count() > 0
+    assert catalogue.genre_counts(spark, first).count() > 0
+    plan.ingest_catalogue(spark, first, second)
+    for name in ("movies", "movie_genres", "credits", "movie_keywords"):
+        assert _rows(spark, second, name) == _rows(spark, first, name)
+
+
+def test_no_shuffle_carries_response_bodies(spark, capsys):
+    judged = I.judge(read_table(spark, sf_dir("0.01"), "movie_payloads"))
+    movies = read_table(spark, sf_dir("0.01"), "movies")
+    for frame in (I.quarantine(judged), I.batch_stats(judged, movies), I.merge_fold(movies, I.fold_fields(I.good(judged)))):
+        frame.explain("formatted")
+        plan_text = capsys.readouterr().out
+        exchanges = [part for part in plan_text.split("\n\n") if ") Exchange" in part]
+        assert exchanges and not any("body#" in part for part in exchanges)
