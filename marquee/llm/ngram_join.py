@@ -18,6 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,10 +81,6 @@ def _set_keys(text: Column, width: int) -> Column:
     return F.arrow_udf(run, "n long, key_a long, key_b long")(text)
 
 
-def _whole_set(text: Column, width: int) -> Column:
-    return F.arrow_udf(lambda texts: _lists(shingle_sets(texts, width)), "array<long>")(text)
-
-
 def _common_tokens(documents: DataFrame, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common tokens of all documents' plain prefixes, by hash, with their numbers of documents."""
     def run(texts: pa.Array) -> pa.Array:
@@ -163,13 +160,17 @@ class _Join:
         return both.filter(shared * 100 >= (F.size("tu") + F.size("tv") - shared) * self.percent).select("u", "v")
 
     def whole_sets(self, wanted: DataFrame) -> DataFrame:
-        """``(doc_id, tokens)`` of some documents; a filter keeps most other texts out of the shuffle."""
-        wanted = stored(wanted, "compared_documents")
+        """``(doc_id, tokens)`` of some documents; a filter spares most other texts the work and the shuffle."""
+        wanted, width = stored(wanted, "compared_documents"), self.width
         bloom = self.sets.sparkSession.sparkContext.broadcast(
             BlockedBloom.of(wanted.select(F.xxhash64("doc_id").alias("hash"))))
-        may_need = F.arrow_udf(lambda h: pa.array(bloom.value.may_hold(h.to_numpy())), "boolean")
-        return stored(self.documents.filter(may_need(F.xxhash64("doc_id"))).join(wanted, "doc_id", "left_semi")
-                      .select("doc_id", _whole_set(F.col("text"), self.width).alias("tokens")), "shingle_sets")
+
+        def run(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+            held = bloom.value.may_hold(hashes.to_numpy())
+            return _lists(shingle_sets(pc.if_else(pa.array(held), texts, None), width))
+
+        return stored(self.documents.select("doc_id", F.arrow_udf(run, "array<long>")("text", F.xxhash64("doc_id")).alias("tokens"))
+                      .filter(F.size("tokens") > 0).join(wanted, "doc_id", "left_semi"), "shingle_sets")
 
     def linked_in_blocks(self, members: DataFrame) -> DataFrame:
         """Links between components among ``members(family, component, doc_id, n)``, comparing whole sets.
