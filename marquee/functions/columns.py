@@ -59,10 +59,12 @@ _NON_WORD = r"(?U)[^\p{L}\p{N}_\s]"
 _SPACES = r"(?U)\s+"
 
 
-def clean_text(c: str | Column, min_word_length: int = 2, tag_list: bool = False) -> Column:
+def clean_text(c: str | Column, min_word_length: int = 2, tag_list: bool = False,
+               remove_numbers: bool = False) -> Column:
     """Normalise free text: lower case, no links, tags or punctuation, one space
     between words, and no words shorter than ``min_word_length``.
 
+    With ``remove_numbers`` every digit, of any script, is deleted.
     With ``tag_list`` the pipes and commas of a tag list first become spaces.
     Cleaning is idempotent.
     """
@@ -72,6 +74,8 @@ def clean_text(c: str | Column, min_word_length: int = 2, tag_list: bool = False
     x = F.lower(x)
     x = F.regexp_replace(x, _URL, "")
     x = F.regexp_replace(x, _TAG, "")
+    if remove_numbers:
+        x = F.regexp_replace(x, r"\p{Nd}", "")
     x = F.regexp_replace(x, _NON_WORD, " ")
     x = F.trim(F.regexp_replace(x, _SPACES, " "))
     words = F.filter(F.split(x, " "), lambda w: F.length(w) >= min_word_length)

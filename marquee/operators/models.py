@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -227,25 +227,32 @@ def cross_validate(frame: DataFrame, kind: str, n_folds: int = 5, target: str =
 
 
 def grid_search(frame: DataFrame, trees=(50, 100, 200), depths=(5, 10, 15, 30), leaves=(1, 2, 4),
-                n_folds: int = 3, seed: int = 42, parallelism: int = 4):
-    """Exhaustive grid by k-fold R² of the clipped ROI on the training split.
+                n_folds: int = 3, seed: int = 42, parallelism: int = 4, kind: str = "regressor", threshold: float = 2.0):
+    """Exhaustive grid by k-fold cross-validation on the training split: R² of
+    the clipped ROI, or for a classifier the area under the ROC curve.
 
     Returns (rows of (trees, depth, leaf, mean, std), best ForestModel refit on
     the whole training split).
     """
     train = frame.filter(F.col("split") == "train")
     state = X.FeatureState.fit(train)
-    lo, hi = X.percentile_bounds(train, "roi", 0.0, 95.0)
-    feats = train.select("*", *[c.alias(feature_col(n)) for n, c in state.features()]) \
-        .withColumn("label", X.clip(F.col("roi").cast("double"), lo, hi)) \
-        .withColumn("fold", X.fold_column(n_folds, seed))
+    if kind == "classifier":
+        reached = F.col("roi") >= threshold
+        folded = stratified_folds(train, n_folds, reached, seed).withColumn("label", reached.cast("double"))
+        evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
+    else:
+        lo, hi = X.percentile_bounds(train, "roi", 0.0, 95.0)
+        folded = (train.withColumn("fold", X.fold_column(n_folds, seed))
+                  .withColumn("label", X.clip(F.col("roi").cast("double"), lo, hi)))
+        evaluator = RegressionEvaluator(metricName="r2")
+    feats = folded.select("label", "fold", *[c.alias(feature_col(n)) for n, c in state.features()])
     names = state.feature_names()
     assembler = VectorAssembler(inputCols=[feature_col(n) for n in names], outputCol="features")
     data = assembler.transform(feats).select("features", "label", "fold").persist()
-    rf = forest_estimator("regressor", seed=seed)
+    rf = forest_estimator(kind, seed=seed)
     grid = (ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths))
             .addGrid(rf.minInstancesPerNode, list(leaves)).build())
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="r2"),
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
                         foldCol="fold", numFolds=n_folds, parallelism=parallelism, seed=seed)
     cvm = cv.fit(data)
     rows = []
@@ -253,7 +260,7 @@ def grid_search(frame: DataFrame, trees=(50, 100, 200), depths=(5, 10, 15, 30),
         rows.append((pm[rf.numTrees], pm[rf.maxDepth], pm[rf.minInstancesPerNode], float(mean), float(std)))
     data.unpersist()
     best = sorted(rows, key=lambda r: (-r[3], r[0], r[1], r[2]))[0]
-    model, _ = fit_forest(frame, "regressor", "roi", numTrees=best[0], maxDepth=best[1],
+    model, _ = fit_forest(frame, kind, "roi", threshold=threshold, numTrees=best[0], maxDepth=best[1],
                           minInstancesPerNode=best[2], seed=seed)
     return rows, best, model
 

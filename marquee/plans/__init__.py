@@ -6,7 +6,7 @@ DataFrame. The command line (``python -m marquee``) and the tests use it.
 
 from __future__ import annotations
 
-from marquee.plans import catalogue, forests, ingest, modelling, overviews, text, vectors
+from marquee.plans import catalogue, forests, ingest, modelling, overviews, refresh, text, vectors
 
 JOBS = {
     "derive_roi": catalogue.derive_roi,
@@ -115,4 +115,14 @@ JOBS = {
     "purged_run_count": ingest.purged_run_count,
     "residual_histogram": modelling.residual_histogram,
     "suspect_budgets": catalogue.suspect_budgets,
+    "refresh_catalogue": refresh.refresh_catalogue,
+    "details_to_refetch": refresh.details_to_refetch,
+    "score_new_movies": refresh.score_new_movies,
+    "worst_movies": text.worst_movies,
+    "clean_text_without_numbers": text.clean_text_without_numbers,
+    "search_by_text": vectors.search_by_text,
+    "cluster_roi_spread": vectors.cluster_roi_spread,
+    "what_if_profitability": forests.what_if_profitability,
+    "cross_validate_revenue": forests.cross_validate_revenue,
+    "tune_profitability_classifier": forests.tune_profitability_classifier,
 }

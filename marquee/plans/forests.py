@@ -1,8 +1,8 @@
 """Forest jobs: training, evaluation, importances, scoring, what-if sweeps,
 cross-validation, grid search and the model store.
 
-Models trained for one folder are kept for the session, so that the jobs that
-score or probe a model do not each retrain it.
+A trained model is kept for the session under a checksum of its training
+frame, so jobs that score or probe it don't retrain it, and changed tables do.
 """
 
 from __future__ import annotations
@@ -11,34 +11,41 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import main_country
 from marquee.operators import features as X
 from marquee.operators import models as M
 from marquee.operators.prepare import modelling_population
-from marquee.session import work_dir
+from marquee.session import stored, work_dir
 from marquee.sources.catalog import Catalog
 
 _TRAINED: dict = {}
 
 
+#: What the features, targets and splits read of a film.
+FRAME_COLUMNS = ["id", "budget", "revenue", "runtime", "adult", "original_language", "main_country", "genre_list", "roi"]
+
+
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling population as a feature frame with its train/test split."""
     cat = Catalog(spark, data_dir)
     frame = X.feature_frame(modelling_population(cat.movies), cat.movie_genres, cat.genres)
-    return M.with_split(frame).persist()
+    return M.with_split(frame.select(*FRAME_COLUMNS)).persist()
 
 
 def trained(spark: SparkSession, data_dir: str, kind: str, target: str = "roi"):
     """(model, scored frame, quality frame) for one of the three standard models."""
-    key = (spark.sparkContext.applicationId, data_dir, kind, target)
+    frame = model_frame(spark, data_dir)
+    checksum = frame.agg(F.count("*"), F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, tuple(checksum), kind, target)
     if key not in _TRAINED:
-        frame = model_frame(spark, data_dir)
         model, scored = M.fit_forest(frame, kind, target)
-        scored = scored.persist()
+        scored = stored(scored.drop("features", "rawPrediction", "probability"), f"scored_{kind}_{target}")
         quality = (M.classification_quality(scored) if kind == "classifier" else M.regression_quality(scored))
         quality = spark.createDataFrame(quality.collect(), quality.schema)
         model.info.metrics = M.metrics_dict(quality)
         model.save(work_dir(spark, f"model_{kind}_{target}"))
         _TRAINED[key] = (model, scored, quality)
+    frame.unpersist()
     return _TRAINED[key]
 
 
@@ -47,7 +54,11 @@ def train_roi_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_revenue_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trained(spark, data_dir, "regressor", "revenue")[2]
+    """Quality of the revenue model; its feature importances are written beside the model."""
+    model, _, quality = trained(spark, data_dir, "regressor", "revenue")
+    (spark.createDataFrame(M.importances(model), "feature string, importance double")
+     .write.parquet(work_dir(spark, "revenue_importances")))
+    return quality
 
 
 def train_profitability_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +156,45 @@ def what_if_category_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w))
 
 
+def what_if_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a baseline film is profitable as one of its attributes varies."""
+    model, cat = trained(spark, data_dir, "classifier", "roi")[0], Catalog(spark, data_dir)
+    films = modelling_population(cat.movies).select("original_language", main_country("production_countries").alias("country"))
+    countries, languages = X.top_values(films, F.col("country")), X.top_values(films, F.col("original_language"))
+    links = cat.genres.join(cat.movie_genres.groupBy(F.col("genre_id").alias("id")).count(), "id", "left")
+    named = links.groupBy("name").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).collect()
+    genres = sorted(r["name"] for r in named)
+    commonest = min(named, key=lambda r: (-r["n"], r["name"]))["name"] if named else None
+    sweeps = {"budget": [float(v) for v in np.linspace(1_000_000, 100_000_000, 100)],
+              "runtime": [float(int(v)) for v in np.linspace(60, 240, 50)],
+              "country": countries, "language": languages, "genre": genres}
+    rows = []
+    for sweep, levels in sweeps.items():
+        for step, level in enumerate(levels, 1):
+            own = {sweep: level}
+            numeric = sweep in ("budget", "runtime")
+            rows.append((sweep, step, level if numeric else None, None if numeric else level, 0,
+                         int(own.get("budget", 10_000_000)), int(own.get("runtime", 120)), own.get("language", "en"),
+                         own.get("country", countries[0] if countries else "Unknown"), False,
+                         [g for g in [own.get("genre", commonest)] if g]))
+    grid = spark.createDataFrame(rows, "sweep string, step int, value double, level string, id long, budget long, runtime int, "
+                                       "original_language string, main_country string, adult boolean, genre_list array<string>")
+    every = Window.partitionBy("sweep")
+    return (model.predict(grid).select("sweep", "step", "value", "level", F.col("probability_1").alias("probability"))
+            .withColumn("prob_min", F.min("probability").over(every)).withColumn("prob_max", F.max("probability").over(every))
+            .withColumn("prob_range", F.col("prob_max") - F.col("prob_min")))
+
+
+def cross_validate_revenue(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+    """Fold scores of the revenue model on the training split, with their mean and spread."""
+    frame = model_frame(spark, data_dir)
+    scores = spark.createDataFrame(M.cross_validate(frame, "regressor", n_folds, "revenue"), "fold int, score double")
+    sizes = (frame.filter("split = 'train'").groupBy((X.fold_column(n_folds) + 1).alias("fold")).agg(F.count("*").alias("n")))
+    every = Window.partitionBy()
+    return (scores.join(sizes, "fold").withColumn("mean", F.avg("score").over(every))
+            .withColumn("std", F.stddev_pop("score").over(every)).select("fold", "n", "score", "mean", "std"))
+
+
 def cross_validate_forest(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     frame = model_frame(spark, data_dir)
     rows = []
@@ -156,16 +206,24 @@ def cross_validate_forest(spark: SparkSession, data_dir: str, n_folds: int = 5)
     return scores.join(stats, "model").select("model", "fold", "score", "mean", "std")
 
 
-def tune_forest_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid search by three-fold R²; the best candidate is refit and saved."""
-    frame = model_frame(spark, data_dir)
-    rows, best, model = M.grid_search(frame)
-    model.save(work_dir(spark, "tuned_forest"))
+def tune_profitability_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid search by three-fold area under the ROC curve; the best candidate is refit and saved."""
+    return _tuned(spark, data_dir, "classifier")
+
+
+def _tuned(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    rows, best, model = M.grid_search(model_frame(spark, data_dir), kind=kind)
+    model.save(work_dir(spark, f"tuned_{kind}"))
     out = [(t, d, leaf, m, s, (t, d, leaf) == best[:3]) for t, d, leaf, m, s in rows]
     return spark.createDataFrame(out, "num_trees int, max_depth int, min_leaf int, mean_score double, "
                                       "std_score double, is_best boolean")
 
 
+def tune_forest_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid search by three-fold R²; the best candidate is refit and saved."""
+    return _tuned(spark, data_dir, "regressor")
+
+
 def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ROI model with its state, reload it and summarise it; the
     reloaded model must score every film exactly as the saved one."""
@@ -188,6 +246,9 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     cls_q = trained(spark, data_dir, "classifier", "roi")[2]
     cv = cross_validate_forest(spark, data_dir).groupBy("model").agg(
         F.first("mean").alias("cv_mean"), F.first("std").alias("cv_std"))
+    revenue = cross_validate_revenue(spark, data_dir).limit(1)
+    cv = cv.unionByName(revenue.select(F.lit("revenue_regressor").alias("model"), F.col("mean").alias("cv_mean"),
+                                       F.col("std").alias("cv_std")))
     def test_row(q, name, metric):
         return q.filter(F.col("split") == "test").select(
             F.lit(name).alias("model"), F.lit(metric).alias("metric"), F.col(metric).alias("test_score"), "n")

@@ -61,8 +61,8 @@ def _write_films(cat: Catalog, out: str) -> DataFrame:
     return write_snapshot(apply_payloads(cat.movies, _judged(cat)), table_path(out, "movies"))
 
 
-def _write_links(cat: Catalog, films: DataFrame, out: str) -> DataFrame:
-    links = I.genre_links_table(I.good(_judged(cat)), cat.movie_genres, films, cat.genres)
+def _write_links(cat: Catalog, films: DataFrame, genres: DataFrame, out: str) -> DataFrame:
+    links = I.genre_links_table(I.good(_judged(cat)), cat.movie_genres, films, genres)
     return write_snapshot(links, table_path(out, "movie_genres"))
 
 
@@ -83,7 +83,7 @@ def link_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     cat, out = Catalog(spark, data_dir), work_dir(spark, "movie_genres")
     films = _write_films(cat, out)
     genres = cat.genres.select(F.col("id").alias("genre_id"), F.col("api_id").alias("genre_api_id"))
-    return (_with_api_id(_write_links(cat, films, out), films).join(genres, "genre_id")
+    return (_with_api_id(_write_links(cat, films, cat.genres, out), films).join(genres, "genre_id")
             .select("api_id", "genre_id", "genre_api_id"))
 
 
@@ -102,17 +102,19 @@ def replace_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_api_id(_write_keywords(cat, films, out), films).select("api_id", "keyword_id", "name")
 
 
-def ingest_catalogue(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def ingest_catalogue(spark: SparkSession, data_dir: str, out: str, genres: DataFrame | None = None) -> DataFrame:
     """Apply all landed film details and write the catalogue tables under ``out``, for ``Catalog`` to read.
 
+    ``genres`` are the known genres, by default the stored ones.
+
     Returns the films, with a ``change`` tag. The quarantine and the counts per
     run are written beside the tables. Applying the same responses to the
     result again changes no row.
     """
     cat = Catalog(spark, data_dir)
     films = _write_films(cat, out)
-    write_snapshot(cat.genres, table_path(out, "genres"))
-    _write_links(cat, films, out)
+    genres = write_snapshot(genres or cat.genres, table_path(out, "genres"))
+    _write_links(cat, films, genres, out)
     _write_credits(cat, films, out)
     _write_keywords(cat, films, out)
     write_snapshot(I.quarantine(_judged(cat)), f"{out}/quarantine")
@@ -125,7 +127,7 @@ def ingest_movie_details(spark: SparkSession, data_dir: str, out_dir: str | None
     return ingest_catalogue(spark, data_dir, out_dir or work_dir(spark, "ingest")).select(*I.UPSERT_COLUMNS)
 
 
-def sync_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def synced_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay genre-list responses on the genre dimension and write the new table.
 
     New genres get ids above the current maximum, in api_id order; the genre
@@ -138,8 +140,12 @@ def sync_genres(spark: SparkSession, data_dir: str) -> DataFrame:
                 .withColumn("id", F.when(F.col("is_new"), F.col("top") + F.row_number().over(
                     Window.partitionBy("is_new").orderBy("api_id"))).otherwise(F.col("id")))
                 .select("id", "api_id", "name", "created_at", "is_new"))
-    table = write_snapshot(numbered, work_dir(spark, "genres"))
-    return table.select("api_id", "name", "is_new")
+    return write_snapshot(numbered, work_dir(spark, "genres"))
+
+
+def sync_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres after replaying all landed lists, and which of them are new."""
+    return synced_genres(spark, data_dir).select("api_id", "name", "is_new")
 
 
 def _listing(cat: Catalog) -> DataFrame:
