@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marquee.functions.graph import connected_components
 from marquee.llm.text_hashing import BASE, byte_class, mixed, slices
 from marquee.llm.url_filter import BlockedBloom
-from marquee.session import stored
+from marquee.session import small_batches, stored
 
 INSIDE = byte_class(" \t\n\v\f\r")
 #: A token in the prefixes of this many documents is common; the most common ones, up to a bound, go last.
@@ -236,6 +236,11 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     and no links. Rows that repeat an id count as one document; a row with a
     null id is returned without a component.
     """
+    with small_batches(documents.sparkSession):
+        return _near_copies(documents, width, percent)
+
+
+def _near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     keyed = stored(documents.select("doc_id", _set_keys(F.col("text"), width).alias("s")).select("doc_id", "s.*"), "set_keys")
     full = keyed.filter("n > 0 and doc_id is not null")
     classes = stored(full.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first"), F.first("n").alias("n")), "set_classes")
