@@ -120,6 +120,7 @@ JOBS = {
     "score_new_movies": refresh.score_new_movies,
     "worst_movies": text.worst_movies,
     "clean_text_without_numbers": text.clean_text_without_numbers,
+    "ann_recall_report": vectors.ann_recall_report,
     "search_by_text": vectors.search_by_text,
     "cluster_roi_spread": vectors.cluster_roi_spread,
     "what_if_profitability": forests.what_if_profitability,
