@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from marquee.session import stored
 
 
+#: Edges that one task handles; a small graph takes few tasks a round, whatever the session's shuffle partitions.
+EDGES_PER_TASK = 500_000
+
+
 def _signature(edges: DataFrame) -> tuple:
     row = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
     return row[0], row[1]
@@ -29,14 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "components")
     before = _signature(edges)
     while before[0]:
+        tasks = -(-before[0] // EDGES_PER_TASK)
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = (both.filter(F.col("v") > F.col("u")).join(lowest, "u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks).distinct().coalesce(tasks))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(lowest, "u").filter(F.col("v") != F.col("m"))
                  .select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
+                 .unionByName(lowest.select("u", F.col("m").alias("v"))).coalesce(tasks).distinct().coalesce(tasks))
         edges = stored(small, "components")
         after = _signature(edges)
         if after == before:
