@@ -8,9 +8,10 @@ Spark job of its own, unioned without collecting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.ranking import running_total
 from marquee.operators import clustering as C
 from marquee.operators import density as D
 from marquee.operators import embedding as EM
@@ -55,8 +56,7 @@ def manifold_layout(spark: SparkSession, data_dir: str, n_components: int = 2, n
 
 
 def as_section(name: str, df: DataFrame, order: list[str]) -> DataFrame:
-    """Rows of ``df`` as (section, item, payload JSON), numbered in ``order``."""
-    from pyspark.sql import Window
+    """Rows of a small report table as (section, item, payload JSON), numbered in ``order``."""
     w = Window.orderBy(*order)
     return df.select(F.lit(name).alias("section"), F.row_number().over(w).alias("item"),
                      F.to_json(F.struct(*df.columns)).alias("payload"))
@@ -72,7 +72,9 @@ def cluster_overviews(spark: SparkSession, data_dir: str, min_cluster_size: int
     films = (money_population(cat.movies).join(points.withColumnRenamed("movie_id", "id"), "id")
              .join(labels.withColumnRenamed("movie_id", "id"), "id")).persist()
     genre_names = film_genre_names(cat.movie_genres, cat.genres)
-    parts = [as_section("labels", films.select(F.col("id").alias("movie_id"), "cluster"), ["movie_id"]),
+    labelled = running_total(films.select(F.col("id").alias("movie_id"), "cluster"), ["movie_id"], name="item")
+    parts = [labelled.select(F.lit("labels").alias("section"), F.col("item").cast("int").alias("item"),
+                             F.to_json(F.struct("movie_id", "cluster")).alias("payload")),
              as_section("profile", C.cluster_profile(films, genre_names), ["cluster"]),
              as_section("profitability", C.cluster_profitability(films), ["cluster"]),
              as_section("representatives", C.cluster_representatives(films), ["cluster", "rank"]),
