@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import math
 
-from pyspark.sql import functions as F
 
 from marquee.functions.columns import main_country, roi
 from marquee.operators import evaluation as E
