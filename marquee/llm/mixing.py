@@ -178,7 +178,7 @@ def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = 1e-4)
     return steps
 
 
-def copies(rate: Column, doc_id: Column, settled: float = 0.25) -> Column:
+def copies(rate: Column, doc_id: Column, settled: float = 0.4) -> Column:
     """Whole copies of a document: its rate rounded up or down by a hash of its id, so that totals hold on average.
 
     Rates within ``settled`` of one mean exactly one copy.
