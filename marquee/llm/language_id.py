@@ -161,7 +161,8 @@ def language_of(model: LanguageModel, text: Column, documents: DataFrame) -> Col
     def predict(texts: pa.Array) -> pa.Array:
         return predict_texts(shared.value, texts)
 
-    return F.arrow_udf(predict, "lang_pred string, score double")(text)
+    # not deterministic to the optimiser, which would otherwise predict once for a filter and again for the result
+    return F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:

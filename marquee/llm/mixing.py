@@ -122,7 +122,8 @@ def membership(text: Column, model: DomainModel, documents: DataFrame) -> Column
             [pa.array(words.astype(np.int64)), pa.array(shared.value.posteriors(terms).tolist(), pa.list_(pa.float64()))],
             ["tokens", "posteriors"])
 
-    return F.arrow_udf(run, "tokens long, posteriors array<double>")(text)
+    # not deterministic to the optimiser, which would otherwise predict once for a filter and again for the result
+    return F.arrow_udf(run, "tokens long, posteriors array<double>").asNondeterministic()(text)
 
 
 def reachable_targets(members: DataFrame, weights: dict[str, float], domains: list[str]) -> np.ndarray:

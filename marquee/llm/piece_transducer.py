@@ -16,7 +16,7 @@ import math
 import re
 import string
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -175,6 +175,12 @@ class PieceTransducer:
             self._known[segment] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop what was remembered, so that an idle worker stays small."""
+        self._known.clear()
+        self._after.clear()
+        self._pairs = 0
+
     def encode(self, text: str) -> bytes:
         """Piece ids of a text as packed 32-bit integers."""
         if self.one_space:
@@ -197,12 +203,19 @@ def compile_model(spark: SparkSession, model_file: str):
         return spark.sparkContext.broadcast(PieceTransducer(f.read()))
 
 
-def encode(text: Column, model) -> Column:
-    """Piece ids of a text column as ``array<int>``; none for a null or empty text."""
-    def run(texts: pa.Array) -> pa.Array:
-        ids = [model.value.encode(t) for t in texts.fill_null("").to_pylist()]
-        offsets = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+def encode(text: Column, model, remember: bool = True) -> Column:
+    """Piece ids of a text column as ``array<int>``; none for a null or empty text.
+
+    Without ``remember``, workers forget the segments they met after each task:
+    a little slower, but idle workers stay small beside other jobs.
+    """
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids = [model.value.encode(t) for t in texts.fill_null("").to_pylist()]
+            offsets = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+        if not remember:
+            model.value.forget()
 
     return F.arrow_udf(run, "array<int>")(text)
 
