@@ -127,12 +127,20 @@ def membership(text: Column, model: DomainModel, documents: DataFrame) -> Column
 
 
 def reachable_targets(members: DataFrame, weights: dict[str, float], domains: list[str]) -> np.ndarray:
-    """Token totals in the ratio of ``weights``, as large as the domains allow without repeating documents on average."""
+    """Token totals that keep all text of the domain with the largest weight.
+
+    The other weights are upper shares of the total: a domain that holds less
+    keeps what it has and never shrinks the main one.
+    """
     have = np.array(members.select([F.coalesce(F.sum(F.col("tokens") * F.get("posteriors", F.lit(k))), F.lit(0.0))
                                     for k in range(len(domains))]).first(), dtype=float)
-    wanted = np.array([weights.get(d, 0.0) for d in domains])
-    limits = have[wanted > 0] / wanted[wanted > 0]
-    return wanted * (limits.min() if len(limits) else 0.0)
+    share = np.array([weights.get(d, 0.0) for d in domains]) / sum(weights.values())
+    main = np.array([d == max(weights, key=weights.get) for d in domains])
+    share[main] = 1 - share[~main].sum()
+    # the total is smallest where exactly the domains below their share count with what they have
+    order = np.lexsort((np.divide(have, share, out=np.full(len(have), np.inf), where=share > 0), ~main))
+    total = (have[order].cumsum() / np.maximum(share[order].cumsum(), 1e-12)).min()
+    return np.where(main, have, np.minimum(have, share * total))
 
 
 def rate_of(posteriors: Column, steps: list[np.ndarray]) -> Column:

@@ -32,6 +32,20 @@ def test_unreachable_and_empty_targets_end(spark):
     assert mixing.reachable_targets(members.limit(0), {"a": 1.0}, ["a", "b", "c"]).tolist() == [0, 0, 0]
 
 
+def test_scarce_bad_text_leaves_clean_text_whole(spark):
+    kinds = [[1.0, 0.0, 0.0]] * 1995 + [[0.0, 1.0, 0.0]] * 4 + [[0.0, 0.0, 1.0]]
+    members = spark.createDataFrame([(i, 100, p) for i, p in enumerate(kinds)], "doc_id long, tokens long, posteriors array<double>")
+    weights, domains = {"clean": 0.94, "poor": 0.04, "toxic": 0.02}, ["clean", "poor", "toxic"]
+    targets = mixing.reachable_targets(members, weights, domains)
+    assert targets.tolist() == [199_500, 400, 100]
+    rate = mixing.rate_of(F.col("posteriors"), mixing.fit_rates(members, targets))
+    assert members.filter(mixing.copies(rate, F.col("doc_id")) != 1).count() == 0
+    # much poor text is held to its share of what is left, though toxic text is scarce
+    poor = members.withColumn("tokens", F.when(F.get("posteriors", F.lit(1)) == 1, 100_000).otherwise(F.col("tokens")))
+    clean, poor, toxic = mixing.reachable_targets(poor, weights, domains)
+    assert (clean, toxic) == (199_500, 100) and poor == pytest.approx(0.04 * (clean + poor + toxic))
+
+
 def test_copies_keep_totals(spark):
     frame = spark.range(40_000).withColumn("rate", F.lit(1.6)).select(mixing.copies(F.col("rate"), F.col("id")).alias("c"))
     assert frame.agg(F.avg("c")).first()[0] == pytest.approx(1.6, abs=0.02)
