@@ -70,7 +70,8 @@ def train(labelled: DataFrame, max_documents: int = 20_000, max_terms: int = 100
     Above ``max_documents`` rows an even sample of about that many is used,
     chosen by a hash of the id. Half of them count terms, of which at most
     ``max_terms`` with the strongest evidence are kept; the other half fits the
-    logistic layer. Rows with a null domain are left out.
+    logistic layer. Rows with a null domain are left out. Where they leave
+    nothing to tell domains by, the model's only domain is ``all``.
     """
     labelled = labelled.select("doc_id", "text", "domain").dropna(subset=["domain"])
     share = min(1.0, max_documents / max(1, labelled.count()))
@@ -79,9 +80,9 @@ def train(labelled: DataFrame, max_documents: int = 20_000, max_terms: int = 100
     counting = F.col("place") < share / 2
     sizes = {r["domain"]: r["count"] for r in chosen.filter(counting).groupBy("domain").count().collect()}
     domains = sorted(sizes)
+    untrained = DomainModel(["all"], np.zeros(0, dtype=np.int64), np.zeros((0, 1)), np.zeros((1, 2)), np.zeros(1))
     if len(domains) < 2:
-        return DomainModel(domains or ["all"], np.zeros(0, dtype=np.int64), np.zeros((0, max(1, len(domains)))),
-                           np.zeros((1, 2)), np.zeros(1))
+        return untrained
 
     def distinct(texts: pa.Array) -> pa.Array:
         own = _terms(texts)[0]
@@ -96,6 +97,8 @@ def train(labelled: DataFrame, max_documents: int = 20_000, max_terms: int = 100
     strongest = (terms.groupBy("term").agg(F.count("*").alias("documents"), logs.alias("evidence")).filter("documents >= 5")
                  .orderBy(F.desc(F.array_max(F.transform("evidence", F.abs))), "term").limit(max_terms)
                  .toArrow().sort_by("term"))
+    if not len(strongest):
+        return untrained
     evidence = np.array(strongest["evidence"].to_pylist(), dtype=float).reshape(-1, len(domains))
     model = DomainModel(domains, strongest["term"].to_numpy(), evidence, np.tile(np.eye(len(domains)), 2), np.zeros(len(domains)))
 
@@ -130,12 +133,15 @@ def reachable_targets(members: DataFrame, weights: dict[str, float], domains: li
     """Token totals that keep all text of the domain with the largest weight.
 
     The other weights are upper shares of the total: a domain that holds less
-    keeps what it has and never shrinks the main one.
+    keeps what it has and never shrinks the main one. Where the main domain is
+    not among ``domains``, all of them keep what they have.
     """
     have = np.array(members.select([F.coalesce(F.sum(F.col("tokens") * F.get("posteriors", F.lit(k))), F.lit(0.0))
                                     for k in range(len(domains))]).first(), dtype=float)
     share = np.array([weights.get(d, 0.0) for d in domains]) / sum(weights.values())
     main = np.array([d == max(weights, key=weights.get) for d in domains])
+    if not main.any():
+        return have
     share[main] = 1 - share[~main].sum()
     # the total is smallest where exactly the domains below their share count with what they have
     order = np.lexsort((np.divide(have, share, out=np.full(len(have), np.inf), where=share > 0), ~main))
