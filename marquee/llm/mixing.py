@@ -3,7 +3,7 @@
 A classifier trained on a table of labelled documents predicts how likely each
 document belongs to each domain. Nonnegative document rates are then fitted by
 projected-gradient least squares, so that the expected tokens of every domain
-match their targets while documents stay as close to one copy as possible.
+match their targets while as many documents as possible stay at one copy.
 """
 
 from __future__ import annotations
@@ -149,54 +149,63 @@ def reachable_targets(members: DataFrame, weights: dict[str, float], domains: li
     return np.where(main, have, np.minimum(have, share * total))
 
 
+#: Departures from one copy up to this size are dropped and larger ones reduced by it, so that few documents are thinned or repeated.
+SETTLED = 0.4
+
+
 def rate_of(posteriors: Column, steps: list[np.ndarray]) -> Column:
-    """A document's rate after some projected-gradient steps from one copy."""
-    def step(rate: Column, move: Column) -> Column:
-        change = F.aggregate(F.zip_with(posteriors, move, lambda p, y: p * y), F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(rate - change, F.lit(0.0))
+    """A document's rate after some gradient steps from one copy, projected onto nonnegative rates.
 
-    moves = F.array(*[F.array(*[F.lit(float(y)) for y in s]) for s in steps]).cast("array<array<double>>")
-    return F.aggregate(moves, F.lit(1.0), step)
+    It stays at exactly one until the steps call for a change above ``SETTLED``.
+    """
+    move = F.array(*[F.lit(float(y)) for y in np.sum(steps, axis=0)]) if steps else F.array().cast("array<double>")
+    change = F.aggregate(F.zip_with(posteriors, move, lambda p, y: F.coalesce(p * y, F.lit(0.0))), F.lit(0.0), lambda a, b: a + b)
+    beyond = F.signum(change) * F.greatest(F.abs(change) - SETTLED, F.lit(0.0))
+    return F.greatest(1 - beyond, F.lit(0.0))
 
 
 def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = 1e-4) -> list[np.ndarray]:
     """Steps whose rates bring the expected tokens of ``members(tokens, posteriors)`` to the targets.
 
-    Each step aggregates the table once: the domains' totals and, for the
-    gradient's scale, how they react to a change of the rates that are above
-    zero. A step that makes the error larger is halved. The fit ends at the
-    tolerance or, where nonnegative rates can't reach the targets, once steps no
-    longer reduce the error; that is the least-squares solution.
+    Documents that stay at one copy count with it, so the others make up for
+    them. Each step aggregates the table once: the domains' totals and how they
+    react to a change of the rates that are neither zero nor one. A step that
+    goes too far is taken again, shorter. Where nonnegative rates can't reach the
+    targets, the fit ends at the least-squares solution.
     """
     size, p = len(targets), [F.get("posteriors", F.lit(k)) for k in range(len(targets))]
     scale = max(float(targets.sum()), 1.0)
+    slack = 1e-5 * scale  # tokens of error that a unit step is worth; bounds the steps where targets are out of reach
+
+    def sums(rows: DataFrame, columns: list[Column]) -> np.ndarray:
+        return np.array([v or 0.0 for v in rows.select([F.sum(c) for c in columns]).first()], dtype=float)
+
+    def products(tokens: Column) -> list[Column]:
+        return [tokens * p[j] * p[k] for j in range(size) for k in range(size)]
 
     def state(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        rated = members.withColumn("rate", rate_of(F.col("posteriors"), steps))
-        live = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
-        sums = [F.sum(F.col("rate") * F.col("tokens") * p[k]) for k in range(size)]
-        sums += [F.sum(live * p[j] * p[k]) for j in range(size) for k in range(size)]
-        values = np.array([v or 0.0 for v in rated.select(sums).first()], dtype=float)
-        return values[:size] - targets, values[size:].reshape(size, size)
+        rate = F.col("rate")
+        live = F.when((rate > 0) & (rate != 1), F.col("tokens")).otherwise(0)
+        values = sums(members.withColumn("rate", rate_of(F.col("posteriors"), steps)),
+                      [rate * F.col("tokens") * p[k] for k in range(size)] + products(live))
+        return values[:size] - targets - slack * np.sum([np.zeros(size), *steps], axis=0), values[size:].reshape(size, size)
 
     steps: list[np.ndarray] = []
     error, reaction = state(steps)
+    if np.abs(error).max() <= tolerance * scale:
+        return steps
+    every, caution = sums(members, products(F.col("tokens"))).reshape(size, size), 0.3
     while np.abs(error).max() > tolerance * scale:
-        move = np.linalg.lstsq(reaction, error, rcond=1e-9)[0]
+        move = np.linalg.solve(reaction + caution * every + slack * np.eye(size), error)
         new_error, new_reaction = state([*steps, move])
-        while np.linalg.norm(new_error) > np.linalg.norm(error) and np.abs(move).max() > 1e-6:
-            move = move / 2
-            new_error, new_reaction = state([*steps, move])
-        if np.linalg.norm(new_error) > np.linalg.norm(error) * (1 - 1e-3):
-            break
-        steps, error, reaction = [*steps, move], new_error, new_reaction
+        if new_error @ move < 0:
+            caution *= 4
+            continue
+        steps, error, reaction, caution = [*steps, move], new_error, new_reaction, caution / 4
     return steps
 
 
-def copies(rate: Column, doc_id: Column, settled: float = 0.4) -> Column:
-    """Whole copies of a document: its rate rounded up or down by a hash of its id, so that totals hold on average.
-
-    Rates within ``settled`` of one mean exactly one copy.
-    """
+def copies(rate: Column, doc_id: Column) -> Column:
+    """Whole copies of a document: its rate rounded up or down by a hash of its id, so that totals hold on average."""
     chance = F.pmod(F.xxhash64(doc_id, F.lit("copies")), F.lit(1_000_000)) / 1_000_000
-    return F.when(F.abs(rate - 1) <= settled, 1).otherwise(F.floor(rate + chance)).cast("int")
+    return F.floor(rate + chance).cast("int")

@@ -51,6 +51,16 @@ def test_copies_keep_totals(spark):
     assert frame.agg(F.avg("c")).first()[0] == pytest.approx(1.6, abs=0.02)
 
 
+@pytest.mark.parametrize("wanted", [[0.8, 0.8, 0.8], [1.0, 0.7, 0.6], [1.2, 1.2, 1.2]])
+def test_tokens_of_the_copies_match_targets(spark, wanted):
+    members, rows = _members(spark)
+    targets = np.array([[t * p[k] for k in range(3)] for _, t, p in rows]).sum(axis=0) * wanted
+    rate = mixing.rate_of(F.col("posteriors"), mixing.fit_rates(members, targets))
+    got = members.withColumn("copies", mixing.copies(rate, F.col("doc_id"))).collect()
+    totals = np.array([[r.copies * r.tokens * p for p in r.posteriors] for r in got]).sum(axis=0)
+    assert np.abs(totals - targets).max() < 0.015 * targets.sum()
+
+
 def test_classifier_on_made_up_texts(spark):
     rng = random.Random(3)
     common = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)]
