@@ -80,11 +80,19 @@ def test_kmeans_labels_are_a_fixed_point(spark):
     keys = sorted(cents)
     d = np.stack([((m - cents[c]) ** 2).sum(1) for c in keys], axis=1)
     nearest = np.array(keys)[d.argmin(1)]
-    assert (nearest == labels).mean() >= 0.99
+    assert (nearest == labels).all()
     cost = sum(((m[labels == c] - cents[c]) ** 2).sum() for c in keys)
     assert math.isclose(out["cost"].iloc[0], cost, rel_tol=1e-6)
 
 
+def test_kmeans_goes_on_until_no_label_changes(spark):
+    m = np.random.default_rng(5).normal(size=(1500, 6))
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(m.tolist())], "movie_id long, embedding array<double>")
+    labels = V.kmeans_best_of(rows, k=8, starts=1, max_iter=2)[1].orderBy("movie_id").toPandas()["cluster"].to_numpy()
+    means = np.stack([m[labels == c].mean(0) for c in range(8)])
+    assert (((m[:, None] - means) ** 2).sum(2).argmin(1) == labels).all()
+
+
 def test_backfill_second_run_selects_nothing(spark):
     cat = Catalog(spark, sf_dir("0.01"))
     todo, new = EM.backfill(cat.movies, cat.overview_vectors, VECTOR_MODEL)
