@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, license_scan, line_dedup, mixing, ngram_join, piece_transducer, sharding, topk_search, url_filter
+from marquee.llm import (contamination, exact_dedup, language_id, license_scan, line_dedup, mixing, ngram_join, periodic_runs, piece_transducer,
+                         prefix_trie, sharding, topk_search, url_filter)
 from marquee.session import ship_package, stored, work_dir
 
 SHARDS = 24
@@ -124,3 +125,40 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", F.col("tokens").alias("n_tokens"),
                     *[F.get("posteriors", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(model.domains)],
                     "rate", mixing.copies(F.col("rate"), F.col("doc_id")).alias("copies")))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a benchmark passage of ten words or more, and the items concerned."""
+    found = contamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def conversation_beginnings(conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of ``conversations(conv_id, turns)``, with what sharing it saves.
+
+    Two thirds of the conversations are stored first; the others then join them as a later batch.
+    """
+    ship_package(conversations.sparkSession)
+    late = F.pmod(F.xxhash64("conv_id", F.lit("load")), F.lit(3)) == 1
+    trie = prefix_trie.PrefixTrie().insert(conversations.filter(~late)).insert(conversations.filter(late))
+    nodes = stored(trie.expanded(), "conversation_trie")
+    above = nodes.select(F.col("beginning").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    ids = prefix_trie.id_lists(trie.ends).withColumnRenamed("end", "beginning")
+    return (nodes.join(above, "parent", "left").join(ids, "beginning", "left")
+            .select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", F.col("n_children").cast("long").alias("n_children"),
+                    "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")))
+
+
+def periodic_stretches(documents: DataFrame) -> DataFrame:
+    """Number, longest one and checksum of every document's periodic runs, and the checksum of its text without their repetitions."""
+    ship_package(documents.sparkSession)
+    found = documents.select("doc_id", periodic_runs.repeated_stretches(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period")))), 1)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], F.concat(r["period"].cast("string"), F.lit("\n")))), "")
+    return (found.withColumn("longest", F.when(F.size("runs") > 0, longest))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.shorter")).alias("length"), "longest.period",
+                    F.floor(-1000 * F.col("longest.shorter") / F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
