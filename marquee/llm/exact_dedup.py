@@ -9,18 +9,19 @@ Wherever several rows share a digest, their bytes are compared.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from marquee.llm.fuse_filter import FuseFilters
+from marquee.llm.url_filter import BlockedBloom
 from marquee.session import stored
 
-KEYS_PER_BUCKET = 1024
-MAX_FILTER_BYTES = 64 << 20
+KEYS_PER_BUCKET = 16_384
 
 
 def text_digest(text: Column) -> Column:
@@ -28,41 +29,48 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
 
 
-def digest_screen(digests: DataFrame) -> Callable[[Column], Column]:
-    """A test of whether a digest may be among ``digests(digest)``, never wrongly negative.
+@dataclass
+class SnapshotFilters:
+    """``filters(bucket, segment, seed, slots)``: a fuse filter for every bucket of a snapshot's digests."""
 
-    Spark builds one fuse filter per bucket of some thousand digests. The
-    filters are broadcast up to ``MAX_FILTER_BYTES``; of a larger snapshot every
-    digest counts as possible, which leaves the work to the exact join.
-    """
-    spark = digests.sparkSession
-    buckets = max(1, digests.count() // KEYS_PER_BUCKET)
+    filters: DataFrame
+    buckets: int
+
+    @staticmethod
+    def of(digests: DataFrame) -> SnapshotFilters:
+        """Build the filters of ``digests(digest)``, each in a task of its own."""
+        buckets = max(1, digests.count() // KEYS_PER_BUCKET)
+
+        def build(keys: pa.Table) -> pa.Table:
+            one = FuseFilters.of(keys["key"].to_numpy())
+            return pa.table({"bucket": keys["bucket"][:1], "segment": [one.segment], "seed": [int(one.seeds[0])], "slots": [one.slots.tobytes()]})
 
-    def bucket_of(digest: Column) -> Column:
-        return F.pmod(F.xxhash64(digest, F.lit("bucket")), F.lit(buckets)).cast("int")
+        keys = digests.select(_bucket(buckets).alias("bucket"), F.xxhash64("digest").alias("key"))
+        return SnapshotFilters(stored(keys.groupBy("bucket").applyInArrow(build, "bucket int, segment long, seed long, slots binary"),
+                                      "snapshot_filters"), buckets)
 
-    keys = digests.select(bucket_of(F.col("digest")).alias("bucket"), F.xxhash64("digest").alias("key"))
-    most = keys.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
-    segment, size = FuseFilters.sized(most)
-    if size * buckets > MAX_FILTER_BYTES:
-        return lambda digest: F.lit(True)
+    def screen(self, batch: DataFrame) -> DataFrame:
+        """Add ``possible`` to ``batch(digest, ...)``: false where the snapshot can't hold a digest.
 
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        one = FuseFilters.of(group["key"].to_numpy(), most)
-        return pd.DataFrame({"bucket": group["bucket"][:1], "seed": [int(one.seeds[0])], "slots": [one.slots.tobytes()]})
+        Digests meet the filter of their bucket in one task, so neither side is
+        ever broadcast or held whole. The digests should be distinct.
+        """
+        schema = StructType([*batch.schema.fields, StructField("possible", BooleanType())])
 
-    built = keys.groupBy("bucket").applyInPandas(build, "bucket int, seed long, slots binary").toPandas()
-    filters = FuseFilters(segment, np.zeros(buckets, dtype=np.uint64), np.zeros((buckets, size), dtype=np.uint8))
-    filters.seeds[built["bucket"]] = built["seed"]
-    for bucket, slots in zip(built["bucket"], built["slots"], strict=True):
-        filters.slots[bucket] = np.frombuffer(slots, dtype=np.uint8)
-    shared = spark.sparkContext.broadcast(filters)
+        def test(filters: pa.Table, rows: pa.Table) -> pa.Table:
+            held = np.zeros(len(rows), dtype=bool)
+            if len(filters):
+                slots = np.frombuffer(filters["slots"][0].as_py(), dtype=np.uint8)[None, :]
+                one = FuseFilters(filters["segment"][0].as_py(), filters["seed"].to_numpy().astype(np.uint64), slots)
+                held = one.may_hold(rows["key"].to_numpy(), held.astype(np.int64))
+            return rows.drop_columns(["bucket", "key"]).append_column("possible", pa.array(held))
 
-    def held(key: pa.Array, bucket: pa.Array) -> pa.Array:
-        return pa.array(shared.value.may_hold(key.to_numpy(), bucket.to_numpy()))
+        keyed = batch.select("*", _bucket(self.buckets).alias("bucket"), F.xxhash64("digest").alias("key"))
+        return self.filters.groupBy("bucket").cogroup(keyed.groupBy("bucket")).applyInArrow(test, schema)
 
-    test = F.arrow_udf(held, "boolean")
-    return lambda digest: test(F.xxhash64(digest), bucket_of(digest))
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("digest", F.lit("bucket")), F.lit(buckets)).cast("int")
 
 
 def _groups(rows: DataFrame) -> DataFrame:
@@ -70,10 +78,14 @@ def _groups(rows: DataFrame) -> DataFrame:
 
 
 def _check_bytes(documents: DataFrame, digest: Callable[[Column], Column], shared: DataFrame) -> None:
-    """Compare the texts behind every digest that several rows share."""
-    may_share = digest_screen(shared)
+    """Compare the texts behind every digest that several rows share.
+
+    A Bloom filter of bounded size keeps most other texts out of the shuffle.
+    """
+    bloom = documents.sparkSession.sparkContext.broadcast(BlockedBloom.of(shared.select(F.xxhash64("digest").alias("hash"))))
+    may_share = F.arrow_udf(lambda hashes: pa.array(bloom.value.may_hold(hashes.to_numpy())), "boolean")
     texts = (documents.select(digest(F.col("text")).alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
-             .filter(may_share(F.col("digest"))))
+             .filter(may_share(F.xxhash64("digest"))))
     differing = (texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
                  .filter("a != b").join(shared, "digest", "left_semi").count())
     if differing:
@@ -93,8 +105,7 @@ def group_copies(stored_documents: DataFrame, new_documents: DataFrame,
                   .unionByName(new_documents.select("doc_id", digest(F.col("text")).alias("digest"),
                                                     F.lit(True).alias("new"))), "text_digests")
     snapshot, batch = stored(_groups(rows.filter("!new")), "snapshot"), _groups(rows.filter("new"))
-    in_snapshot = digest_screen(snapshot.select("digest"))
-    batch = stored(batch.withColumn("possible", in_snapshot(F.col("digest"))), "batch")
+    batch = stored(SnapshotFilters.of(snapshot.select("digest")).screen(batch), "screened_batch")
     known = batch.filter("possible").select("digest", F.col("last").alias("new_last"), F.col("n").alias("more"))
     groups = (snapshot.join(known, "digest", "full_outer")
               .select("digest", F.greatest("last", "new_last").alias("keep_id"),

@@ -81,9 +81,8 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
     """
     documents = _table(spark, data_dir, "documents")
     model = piece_transducer.compile_model(spark, model_file or default_model())
-    encoded = documents.select("doc_id", "text", piece_transducer.encode(F.col("text"), model).alias("token_ids"))
-    restored = piece_transducer.decode(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), restored.alias("restored"), "token_ids")
+    encoded = documents.select("doc_id", piece_transducer.encode_and_restore(F.col("text"), model).alias("e"))
+    return encoded.select("doc_id", F.size("e.token_ids").alias("n_tokens"), "e.restored", "e.token_ids")
 
 
 def default_model() -> str:

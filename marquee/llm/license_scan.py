@@ -23,7 +23,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases whose every occurrence is reported, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices as they commonly stand above or below a text, with their labels.
+#: Notices as they commonly stand above or below a text, with their labels: short forms, then whole notice texts.
 TEMPLATES = [
     ("gpl", "this work is licensed under the gnu general public license version"),
     ("apache", "licensed under the apache license version"),
@@ -34,6 +34,24 @@ TEMPLATES = [
     ("cc-by", "this work is licensed under a creative commons attribution international license"),
     ("cc-by", "licensed under cc by"),
     ("reserved", "all rights reserved"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction including without limitation the "
+            "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+            "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+            "and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+            "following conditions are met redistributions of source code must retain the above copyright notice this list of "
+            "conditions and the following disclaimer redistributions in binary form must reproduce the above copyright notice "
+            "this list of conditions and the following disclaimer in the documentation and or other materials provided with "
+            "the distribution"),
+    ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at unless "
+               "required by applicable law or agreed to in writing software distributed under the license is distributed on an "
+               "as is basis without warranties or conditions of any kind either express or implied see the license for the "
+               "specific language governing permissions and limitations under the license"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+            "license as published by the free software foundation either version of the license or at your option any later "
+            "version this program is distributed in the hope that it will be useful but without any warranty without even the "
+            "implied warranty of merchantability or fitness for a particular purpose"),
 ]
 
 
@@ -58,9 +76,10 @@ def _template_prefixes(templates: list[tuple[str, str]], counts: dict[str, int],
     """Each template's distinct words from rare to common, how many a block must hold, and its prefix."""
     out = []
     for label, text in templates:
+        length = len(text.split())
         tokens = sorted(set(text.split()), key=lambda w: (counts.get(w, 0), w))
         need = -(-len(tokens) * round(share * 100) // 100)
-        out += [{"token": t, "rank": i, "label": label, "tokens": tokens, "need": need}
+        out += [{"token": t, "rank": i, "label": label, "tokens": tokens, "need": need, "length": length}
                 for i, t in enumerate(tokens[:len(tokens) - need + 1])]
     return out
 
@@ -76,8 +95,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES,
     is 1 for a document with a phrase, else the best share of a template that
     one of its blocks holds (0 if none reaches ``share``).
 
-    A block is the run of words that reaches one template length to each side
-    of a matching word, so a notice is found whether or not it has a line of
+    A block is the run of words that reaches the template's own length to each
+    side of a matching word, so a notice is found whether or not it has a line of
     its own. Null and empty texts give no words and empty labels. Extra columns
     are ignored.
     """
@@ -94,8 +113,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES,
     places = {p: f"at_{i}" for i, p in enumerate(phrases)}
     hits = F.filter(F.transform("tokens", lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
     blocks = F.transform(hits, lambda i: F.struct(
-        F.get("tokens", i).alias("token"),
-        F.array_distinct(F.slice("tokens", F.greatest(i - reach + 1, F.lit(0)) + 1, F.lit(2 * reach - 1))).alias("block")))
+        F.get("tokens", i).alias("token"), F.least(i, F.lit(reach - 1)).alias("at"),
+        F.slice("tokens", F.greatest(i - reach + 1, F.lit(0)) + 1, F.lit(2 * reach - 1)).alias("around")))
     found = F.array_sort(F.flatten(F.array(*places.values())))
     scanned = stored(
         tokens.select("doc_id", F.xxhash64("text").alias("text_key"), F.size("tokens").cast("long").alias("n_words"),
@@ -108,10 +127,12 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES,
                 .alias("base")),
         "license_scan")
 
-    wanted = spark.createDataFrame(prefixes, "token string, rank int, label string, tokens array<string>, need int")
+    wanted = spark.createDataFrame(prefixes, "token string, rank int, label string, tokens array<string>, need int, length int")
+    first = F.greatest(F.col("at") - F.col("length") + 1, F.lit(0))
+    block = F.array_distinct(F.slice("around", first + 1, F.col("at") + F.col("length") - first))
     shared = F.size(F.array_intersect("block", "tokens"))
-    matches = (scanned.select("text_key", F.explode("blocks").alias("b")).select("text_key", "b.token", "b.block")
-               .join(F.broadcast(wanted), "token")
+    matches = (scanned.select("text_key", F.explode("blocks").alias("b")).select("text_key", "b.*")
+               .join(F.broadcast(wanted), "token").withColumn("block", block)
                .filter((F.size("block") >= F.col("need")) & (F.size("tokens") - F.col("rank") >= F.col("need")))
                .withColumn("held", shared).filter(F.col("held") >= F.col("need"))
                .groupBy("text_key").agg(F.collect_set("label").alias("more"),

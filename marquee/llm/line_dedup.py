@@ -2,15 +2,16 @@
 
 An exact table holds which documents contain each line; reference counts follow
 from it. Sharded cuckoo filters hold the lines that at least two documents
-contain, so most documents are recognised as free of repeated lines without a
-join. Documents can be added and deleted at any time: the result is always that
-of an index built from the documents that remain.
+contain; the lines of documents to be cleaned meet them shard by shard, and only
+those that a filter may hold are looked up exactly. Documents can be added and
+deleted at any time: the result is always that of an index built from the
+documents that remain.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,8 @@ from marquee.session import stored
 
 SPACE = " \t\n\v\f\r"
 SHORTEST = 10
-MAX_FILTER_BYTES = 64 << 20
+#: Most repeated and most different lines per shard, on average. A filter table has room for 4,096.
+REPEATED_PER_SHARD, LINES_PER_SHARD = 3000, 50_000
 
 
 def _keys(text: str | None) -> list[bytes | None]:
@@ -47,7 +49,8 @@ class LineIndex:
     shards: int
 
     @staticmethod
-    def empty(spark: SparkSession, shards: int = 64) -> LineIndex:
+    def empty(spark: SparkSession, shards: int = 1) -> LineIndex:
+        """An index without documents. Its filter shards double as lines are added."""
         return LineIndex(spark.createDataFrame([], "key binary, doc_id long"),
                          spark.createDataFrame([], "key binary, documents long, first long"),
                          spark.createDataFrame([], "shard int, tables binary"), shards)
@@ -64,42 +67,42 @@ class LineIndex:
         """New counts, and the filters changed by the lines that became repeated or ceased to be."""
         holders = stored(holders, "line_holders")
         counts = stored(holders.groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first")), "line_counts")
+        lines, repeated = counts.agg(F.count("*"), F.count_if(F.col("documents") > 1)).first()
+        shards, last = self.shards, self
+        while repeated > shards * REPEATED_PER_SHARD or lines > shards * LINES_PER_SHARD:
+            shards *= 2
+            last = LineIndex.empty(counts.sparkSession)  # all filters are filled anew from the exact counts
         now = counts.filter("documents > 1").select("key", F.lit(1).alias("now"))
-        before = self.counts.filter("documents > 1").select("key", F.lit(1).alias("before"))
-        shard = F.pmod(F.conv(F.hex(F.substring("key", 9, 4)), 16, 10).cast("long"), F.lit(self.shards)).cast("int")
+        before = last.counts.filter("documents > 1").select("key", F.lit(1).alias("before"))
         changes = (now.join(before, "key", "full_outer").filter("now is null or before is null")
-                   .select(shard.alias("shard"), "key", F.col("now").isNotNull().alias("added"),
+                   .select(_shard(shards).alias("shard"), "key", F.col("now").isNotNull().alias("added"),
                            F.lit(None).cast("binary").alias("tables")))
-        old = self.filters.select("shard", F.lit(None).cast("binary").alias("key"), F.lit(None).cast("boolean").alias("added"), "tables")
+        old = last.filters.select("shard", F.lit(None).cast("binary").alias("key"), F.lit(None).cast("boolean").alias("added"), "tables")
         filters = changes.unionByName(old).groupBy("shard").applyInPandas(_changed_filter, "shard int, tables binary")
-        return LineIndex(holders, counts, stored(filters, "line_filters"), self.shards)
+        return LineIndex(holders, counts, stored(filters, "line_filters"), shards)
 
-    def possible_repeats(self) -> Callable[[Column], Column]:
-        """A function of a text column: keys of its lines that may be repeated; all once the filters outgrow a broadcast."""
-        if (self.filters.agg(F.sum(F.octet_length("tables"))).first()[0] or 0) > MAX_FILTER_BYTES:
-            return lambda text: F.arrow_udf(
-                lambda texts: _as_array([[k for k in _keys(t.as_py()) if k] for t in texts]), "array<binary>")(text)
-        filters = {r["shard"]: CuckooFilter(_tables(r["tables"])) for r in self.filters.collect()}
-        shared, shards = self.filters.sparkSession.sparkContext.broadcast(filters), self.shards
+    def repeated(self, lines: DataFrame) -> DataFrame:
+        """``(key, first)`` of those among distinct ``lines(key)`` that several documents hold, and the first of these."""
+        possible = (self.filters.groupBy("shard").cogroup(lines.select(_shard(self.shards).alias("shard"), "key").groupBy("shard"))
+                    .applyInArrow(_possible, "key binary"))
+        return possible.join(self.counts.filter("documents > 1").select("key", "first"), "key")
 
-        def screen(texts: pa.Array) -> pa.Array:
-            keys = [[k for k in _keys(t.as_py()) if k] for t in texts]
-            flat = [k for own in keys for k in own]
-            lines, shard = _places(flat, shards)
-            held = np.zeros(len(flat), dtype=bool)
-            for s in np.unique(shard):
-                if s in shared.value:
-                    held[shard == s] = shared.value[s].may_hold(lines[shard == s])
-            held = iter(held)
-            return _as_array([[k for k in own if next(held)] for own in keys])
 
-        return F.arrow_udf(screen, "array<binary>")
+def _shard(shards: int) -> Column:
+    return F.pmod(F.conv(F.hex(F.substring("key", 9, 4)), 16, 10).cast("long"), F.lit(shards)).cast("int")
 
 
-def _places(keys: list[bytes], shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The part of each line's key that the filters hold, and its shard."""
-    data = np.frombuffer(b"".join(keys), dtype=np.uint8).reshape(-1, 16)
-    return data[:, :8].copy().view(np.int64)[:, 0], data[:, 8:12].copy().view(">u4")[:, 0].astype(np.int64) % shards
+def _possible(filters: pa.Table, lines: pa.Table) -> pa.Table:
+    """Lines of one shard that its filter may hold."""
+    if not len(filters) or not len(lines):
+        return lines.select(["key"]).slice(0, 0)
+    held = CuckooFilter(_tables(filters["tables"][0].as_py())).may_hold(_prints(lines["key"].to_pylist()))
+    return lines.select(["key"]).filter(pa.array(held))
+
+
+def _prints(keys: list[bytes]) -> np.ndarray:
+    """The part of each line's key that the filters hold."""
+    return np.frombuffer(b"".join(keys), dtype=np.int64)[::2].copy()
 
 
 def _tables(data: bytes) -> np.ndarray:
@@ -111,7 +114,7 @@ def _changed_filter(group: pd.DataFrame) -> pd.DataFrame:
     changed = CuckooFilter(_tables(old.iloc[0]) if len(old) else None)
     lines = group[group["tables"].isna()]
     added = lines["added"].to_numpy(dtype=bool)
-    keys = _places(lines["key"].to_list(), 1)[0]
+    keys = _prints(lines["key"].to_list())
     changed.delete(keys[~added])
     changed.insert(keys[added])
     return pd.DataFrame({"shard": group["shard"][:1], "tables": [changed.tables.tobytes()]})
@@ -131,16 +134,12 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     repeats. The other lines stay in order. A null text becomes an empty one,
     and documents with a null id keep all lines.
     """
-    text = F.coalesce("text", F.lit(""))
-    screened = documents.select("doc_id", text.alias("text")).withColumn("possible", index.possible_repeats()(text))
-    found = (screened.select("doc_id", F.explode(F.array_distinct("possible")).alias("key"))
-             .join(index.counts.filter("documents > 1"), "key").filter(F.col("doc_id") > F.col("first"))
+    lines = stored(_holders(documents), "document_lines")
+    repeated = index.repeated(lines.select("key").distinct())
+    found = (lines.join(repeated, "key").filter(F.col("doc_id") > F.col("first"))
              .groupBy("doc_id").agg(F.collect_set("key").alias("drop")))
-    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
-    quiet = screened.filter(F.size("possible") == 0).select(
-        "doc_id", "text", lines.cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
-    busy = screened.filter(F.size("possible") > 0).select("doc_id", "text").join(found, "doc_id", "left")
-    return quiet.unionByName(busy.mapInPandas(_without_lines, quiet.schema))
+    return (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(found, "doc_id", "left")
+            .mapInPandas(_without_lines, "doc_id long, text string, n_lines long, n_dropped long"))
 
 
 def _without_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

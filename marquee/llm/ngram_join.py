@@ -169,7 +169,8 @@ class _Join:
             held = bloom.value.may_hold(hashes.to_numpy())
             return _lists(shingle_sets(pc.if_else(pa.array(held), texts, None), width))
 
-        return stored(self.documents.select("doc_id", F.arrow_udf(run, "array<long>")("text", F.xxhash64("doc_id")).alias("tokens"))
+        tokens = F.arrow_udf(run, "array<long>").asNondeterministic()("text", F.xxhash64("doc_id"))  # else the filter hashes all texts again
+        return stored(self.documents.select("doc_id", tokens.alias("tokens"))
                       .filter(F.size("tokens") > 0).join(wanted, "doc_id", "left_semi"), "shingle_sets")
 
     def linked_in_blocks(self, members: DataFrame) -> DataFrame:

@@ -203,6 +203,11 @@ def compile_model(spark: SparkSession, model_file: str):
         return spark.sparkContext.broadcast(PieceTransducer(f.read()))
 
 
+def _lists(ids: list[bytes]) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+
+
 def encode(text: Column, model, remember: bool = True) -> Column:
     """Piece ids of a text column as ``array<int>``; none for a null or empty text.
 
@@ -211,15 +216,31 @@ def encode(text: Column, model, remember: bool = True) -> Column:
     """
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids = [model.value.encode(t) for t in texts.fill_null("").to_pylist()]
-            offsets = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+            yield _lists([model.value.encode(t) for t in texts.fill_null("").to_pylist()])
         if not remember:
             model.value.forget()
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def encode_and_restore(text: Column, model) -> Column:
+    """``token_ids`` as from ``encode``, and whether ``decode`` turns them back into the very text.
+
+    Both happen in one Python worker, which holds the model once.
+    """
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids, restored = [], []
+            for text in texts.fill_null(""):
+                text = text.as_py()
+                ids.append(model.value.encode(text))
+                restored.append(model.value.decode(array("i", ids[-1])) == text)
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(restored, pa.bool_())], ["token_ids", "restored"])
+
+    return F.arrow_udf(run, "token_ids array<int>, restored boolean").asNondeterministic()(text)
+
+
 def decode(ids: Column, model) -> Column:
     """Text of an id column; null for null."""
     def run(arrays: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm.exact_dedup import group_copies, in_two_loads
+from marquee.llm.exact_dedup import SnapshotFilters, group_copies, in_two_loads
 from marquee.llm.fuse_filter import FuseFilters
 
 
@@ -50,3 +50,12 @@ def test_empty_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a"), (1, "a"), (None, "b")], "doc_id long, text string")
     assert sorted((r.keep_id is None, r.group_size, r.kept) for r in group_copies(none, docs).collect()) == [
         (False, 2, False), (False, 2, True), (True, 1, True)]
+
+
+def test_snapshot_filters_screen_by_bucket(spark):
+    digests = spark.range(60_000).select(F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 256)).alias("digest"), "id")
+    filters = SnapshotFilters.of(digests.filter("id < 40000"))
+    assert filters.filters.count() == filters.buckets == 2
+    got = filters.screen(digests)
+    assert got.filter("id < 40000 and possible").count() == 40_000
+    assert got.filter("id >= 40000").count() == 20_000 and got.filter("id >= 40000 and possible").count() < 200

@@ -12,6 +12,8 @@ TEXTS = [
     "under " + "filler " * 60 + "licensed the apache license version",
     "x " * 500 + "Permission is hereby granted, free of charge,\nto any person obtaining a copy of this stuff",
     "Licensed under CC BY-NC 4.0.\nAll rights reserved.",
+    "All tables in the hall are reserved for guests of the human rights festival",
+    "intro " * 200 + TEMPLATES[-1][1].title().replace(" Gnu", ", GNU") + " outro" * 200,
 ]
 
 
@@ -24,9 +26,8 @@ def _expected(text, share):
         found = [i for i in range(len(words)) if words[i:i + len(p)] == p]
         at += found
         base |= {label} if found else set()
-    reach = max(len(t.split()) for _, t in TEMPLATES)
     for label, template in TEMPLATES:
-        want = set(template.split())
+        want, reach = set(template.split()), len(template.split())
         for i, w in enumerate(words):
             if w in want:
                 held = len(want & set(words[max(0, i - reach + 1):i + reach])) / len(want)
@@ -45,5 +46,10 @@ def test_matches_direct_search(spark):
         assert got[i] == _expected(text, 0.9), text
 
 
+def test_words_far_apart_are_no_notice(spark):
+    docs = spark.createDataFrame([(1, TEXTS[-2])], "doc_id long, text string")
+    assert scan_licenses(docs).first().labels == ""
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0

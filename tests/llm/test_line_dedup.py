@@ -46,6 +46,16 @@ def test_add_and_remove_documents(spark):
     assert _cleaned(none, LineIndex.empty(spark).add(none)) == {}
 
 
+def test_shards_grow_with_the_lines(spark):
+    rows = [(i, "\n".join(f"line number {k} of many" for k in range(i % 2, 7000))) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = LineIndex.empty(spark).add(docs.filter("doc_id = 0"))
+    assert index.shards == 1
+    index = index.add(docs)
+    assert index.shards == 4
+    assert _cleaned(docs, index) == _expected(rows, {0, 1, 2})
+
+
 def test_cuckoo_filter():
     rng = np.random.default_rng(1)
     keys, others = rng.integers(0, 1 << 63, 9000), rng.integers(0, 1 << 63, 50_000)

@@ -32,6 +32,9 @@ def test_matches_the_library(spark):
         assert row.ids == library.encode(text), text[:80]
         assert row.back == text.replace("▁", " ")
     assert got[-1].ids == [] and got[-1].back == ""
+    both = docs.select("doc_id", piece_transducer.encode_and_restore(F.col("text"), model).alias("e")).orderBy("doc_id").collect()
+    assert [r.e.token_ids for r in both] == [r.ids for r in got]
+    assert [r.e.restored for r in both] == [r.back == (t or "") for r, t in zip(got, [*texts, None], strict=True)]
 
 
 def test_unigram_models_take_the_best_scoring_path():
