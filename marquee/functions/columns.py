@@ -33,17 +33,26 @@ def is_profitable(roi_col: str | Column = "roi", threshold: float = 0.0,
 
 
 def is_one_json_value(text: str | Column) -> Column:
-    """Whether the whole text is one JSON value; parsers stop after the first and ignore what follows."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col_of(text), F.lit("]"))) == 1, F.lit(False))
+    """Whether the whole text is one JSON value.
+
+    Parsers stop after the first value and ignore what follows. Between
+    brackets, one value gives a list of one, and of two with another behind it;
+    a text that closes the bracket itself fails the second test.
+    """
+    text = col_of(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2), F.lit(False))
 
 
-_COUNTRY_NAMES = "array<struct<name:string>>"
+def production_countries(json_col: str | Column = "production_countries") -> Column:
+    """The listed countries as ``array<struct<name>>``, NULL unless the text is one JSON array."""
+    text = col_of(json_col)
+    return F.when(text.rlike(r"^\s*\[") & is_one_json_value(text), F.from_json(text, "array<struct<name:string>>"))
 
 
 def known_main_country(json_col: str | Column = "production_countries") -> Column:
     """Name of the first production country, NULL when absent or unreadable."""
-    parsed = F.when(is_one_json_value(json_col), F.from_json(col_of(json_col), _COUNTRY_NAMES))
-    return F.get(parsed, 0).getField("name")
+    return F.get(production_countries(json_col), 0).getField("name")
 
 
 def main_country(json_col: str | Column = "production_countries") -> Column:

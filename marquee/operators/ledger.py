@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import is_one_json_value
 from marquee.operators.prepare import bounded_broadcast
 
 LISTING_SCHEMA = "page int, results array<struct<id:bigint,title:string>>, total_pages int, total_results int"
@@ -31,7 +32,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     """Attach parsed ``results``, ``error`` (unreadable or no results array) and
     ``total_pages``."""
     p = F.from_json("body", LISTING_SCHEMA)
-    readable = F.json_object_keys("body").isNotNull()
+    readable = F.json_object_keys("body").isNotNull() & is_one_json_value("body")
     return (pages.withColumn("p", p)
             .withColumn("error", ~F.coalesce(readable & F.col("p.results").isNotNull(), F.lit(False)))
             .withColumn("results", F.when(~F.col("error"), F.col("p.results")))

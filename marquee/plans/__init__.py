@@ -39,6 +39,7 @@ JOBS = {
     "top_movies": catalogue.top_movies,
     "top_per_country": catalogue.top_per_country,
     "cluster_mean_per_movie": catalogue.cluster_mean_per_movie,
+    "talent_track_record": catalogue.talent_track_record,
     "approx_quantiles": catalogue.approx_quantiles,
     "approx_distinct_counts": catalogue.approx_distinct_counts,
     "scalar_features": modelling.scalar_features,
@@ -107,6 +108,7 @@ JOBS = {
     "embed_overviews": overviews.embed_overviews,
     "backfill_overview_vectors": overviews.backfill_overview_vectors,
     "density_clusters": overviews.density_clusters,
+    "cluster_threshold_sweep": overviews.cluster_threshold_sweep,
     "manifold_layout": overviews.manifold_layout,
     "cluster_overviews": overviews.cluster_overviews,
     "catalogue_eda_report": overviews.catalogue_eda_report,

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import known_main_country, main_country
+from marquee.functions.columns import known_main_country, main_country, production_countries
 from marquee.operators import prepare as P
 from marquee.operators import profile as A
+from marquee.operators.talent import track_record
 from marquee.sources.catalog import MOVIE_COLUMNS, NUMERIC_MOVIE_COLUMNS, Catalog
 
 
@@ -154,8 +155,7 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
     genre = (cat.movie_genres.join(P.bounded_broadcast(cat.genres.select(F.col("id").alias("genre_id"), "name")),
                                    "genre_id").select(F.col("name").alias("value")))
-    countries = (cat.movies.select(F.explode(F.from_json("production_countries", "array<struct<name:string>>"))
-                                   .alias("c")).select(F.col("c.name").alias("value")))
+    countries = (cat.movies.select(F.explode(production_countries()).alias("c")).select(F.col("c.name").alias("value")))
     language = cat.movies.select(F.col("original_language").alias("value"))
     keyword = cat.movie_keywords.filter(F.trim("name") != "").select(F.col("name").alias("value"))
     return (A.value_counts(genre, "genre", 10)
@@ -268,3 +268,10 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01
             F.lit(name).alias("column_name"), "estimate")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def talent_track_record(spark: SparkSession, data_dir: str, min_budget: int = 100_000) -> DataFrame:
+    """How earlier films with the same cast or crew did, for every dated film: a feature known before its release."""
+    cat = Catalog(spark, data_dir)
+    roi = F.when((F.col("budget") >= min_budget) & F.col("revenue").isNotNull(), (F.col("revenue") - F.col("budget")) / F.col("budget"))
+    return track_record(cat.movies.select(F.col("id").alias("movie_id"), "release_date", roi.alias("value")), cat.credits)

@@ -15,9 +15,10 @@ from marquee.functions.ranking import running_total
 from marquee.operators import clustering as C
 from marquee.operators import density as D
 from marquee.operators import embedding as EM
-from marquee.operators.prepare import VECTOR_MODEL, film_genre_names, money_population, usable_vectors
+from marquee.operators.merge_tree import clusters_at
+from marquee.operators.prepare import VECTOR_MODEL, attach, film_genre_names, money_population, usable_vectors
 from marquee.plans import catalogue as cat_jobs
-from marquee.session import work_dir
+from marquee.session import stored, work_dir
 from marquee.sources.catalog import Catalog
 
 
@@ -43,10 +44,27 @@ def _cluster_points(cat: Catalog) -> DataFrame:
 
 
 def density_clusters(spark: SparkSession, data_dir: str, min_cluster_size: int = 10,
-                     min_samples: int | None = None) -> DataFrame:
-    """Density clusters of the money-bearing films' synopsis vectors; -1 is noise."""
-    points = _cluster_points(Catalog(spark, data_dir)).persist()
-    return D.density_clusters(points, min_cluster_size, min_samples)
+                     min_samples: int | None = None, epsilon: float = 0.0) -> DataFrame:
+    """Density clusters of the money-bearing films' synopsis vectors; -1 is noise.
+
+    Clusters that separate only at distances below ``epsilon`` stay one.
+    """
+    points = stored(_cluster_points(Catalog(spark, data_dir)), "cluster_points")
+    return D.density_clusters(points, min_cluster_size, min_samples, epsilon=epsilon)
+
+
+def cluster_threshold_sweep(spark: SparkSession, data_dir: str, min_cluster_size: int = 10) -> DataFrame:
+    """Number and size of the density clusters, and the noise, for merging distances from 0 to 0.5.
+
+    The merge tree is built once and read at every threshold.
+    """
+    points = stored(_cluster_points(Catalog(spark, data_dir)), "cluster_points")
+    _, nodes = D.density_tree(points, min_cluster_size, metric="cosine")
+    steps = spark.range(11).select(F.col("id").cast("int").alias("step"), (F.col("id") * 0.05).alias("threshold"))
+    found = clusters_at(nodes, [step * 0.05 for step in range(11)])
+    return (attach(steps, points.agg(F.count("*").alias("n_movies"))).join(found, "threshold", "left").groupBy("step", "threshold", "n_movies")
+            .agg(F.count("node").alias("n_clusters"), F.coalesce(F.sum("size"), F.lit(0)).alias("clustered"), F.coalesce(F.max("size"), F.lit(0)).alias("largest"))
+            .select("step", "threshold", "n_movies", "n_clusters", (F.col("n_movies") - F.col("clustered")).alias("n_noise"), "largest"))
 
 
 def manifold_layout(spark: SparkSession, data_dir: str, n_components: int = 2, n_neighbors: int = 15,

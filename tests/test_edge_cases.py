@@ -6,12 +6,14 @@ import datetime as dt
 import json
 import math
 
+from pyspark.sql import functions as F
 
-from marquee.functions.columns import main_country, roi
+from marquee.functions.columns import is_one_json_value, known_main_country, main_country, roi
 from marquee.operators import evaluation as E
 from marquee.operators import features as X
 from marquee.operators import ingest as I
 from marquee.operators import profile as A
+from marquee.operators.vectors import kmeans_best_of, pca_projection
 from marquee.sources.catalog import read_table
 from tests.conftest import sf_dir
 
@@ -152,3 +154,21 @@ def test_typed_snapshot_parses_lists_and_counts_errors(spark, tmp_path):
             assert rows[mid]["countries"] == []
         if countries is None:
             assert rows[mid]["countries"] is None
+
+
+def test_text_that_closes_the_bracket_itself_is_no_json_value(spark):
+    texts = {'{"id": 7, "title": "a"}]': False, '[{"name": "Peru"}]]': False, '{"id": 7}, 5]': False, '{"id": 7} x': False,
+             '[{"name": "Peru"}] x': False, "": False, None: False, '{"id": 7}': True, ' [{"name": "Peru"}] ': True}
+    df = spark.createDataFrame([(t,) for t in texts], "body string")
+    assert {r[0]: r[1] for r in df.select("body", is_one_json_value("body")).collect()} == texts
+    assert [r[0] for r in df.filter(known_main_country("body").isNotNull()).select("body").collect()] == [' [{"name": "Peru"}] ']
+    assert df.filter(known_main_country(F.lit('{"name": "Peru"}')).isNotNull()).count() == 0
+
+
+def test_few_different_vectors_are_clusters_of_their_own(spark):
+    rows = [(i, [float(i % 3), 1.0]) for i in range(9)]
+    vectors = spark.createDataFrame(rows, "movie_id long, embedding array<float>")
+    _, labelled = kmeans_best_of(vectors, 10, 2)
+    assert labelled.groupBy("cluster").count().select("cluster", "count").orderBy("cluster").collect() == [(0, 3), (1, 3), (2, 3)]
+    assert kmeans_best_of(vectors.limit(0))[1].count() == 0
+    assert pca_projection(vectors.limit(0)).count() == 0
