@@ -124,9 +124,11 @@ def label_column(info: ModelInfo):
 
 def fit_forest(frame: DataFrame, kind: str = "regressor", target: str = "roi", transform: str = "raw",
                clip: tuple[float, float] | None = (0.0, 95.0), threshold: float = 2.0,
-               **params) -> tuple[ForestModel, DataFrame]:
+               bounds: tuple[float, float] | None = None, **params) -> tuple[ForestModel, DataFrame]:
     """Fit on the 'train' rows of a split feature frame; return the model and
-    the frame scored with ``label`` (the clipped target or class) and predictions."""
+    the frame scored with ``label`` (the clipped target or class) and predictions.
+
+    A regressor's target is clipped to ``bounds``, by default the ``clip`` percentiles of the training rows."""
     train = frame.filter(F.col("split") == "train")
     state = X.FeatureState.fit(train)
     info = ModelInfo(kind=kind, target=target, transform=transform, threshold=threshold,
@@ -135,8 +137,8 @@ def fit_forest(frame: DataFrame, kind: str = "regressor", target: str = "roi", t
                              "max_depth": str(params.get("maxDepth", FOREST_DEFAULTS["maxDepth"])),
                              "min_leaf": str(params.get("minInstancesPerNode", FOREST_DEFAULTS["minInstancesPerNode"])),
                              "seed": str(params.get("seed", FOREST_DEFAULTS["seed"]))})
-    if kind == "regressor" and clip is not None:
-        info.clip_lo, info.clip_hi = X.percentile_bounds(train.filter(F.col(target).isNotNull()), target, *clip)
+    if kind == "regressor" and (bounds or clip):
+        info.clip_lo, info.clip_hi = bounds or X.percentile_bounds(train.filter(F.col(target).isNotNull()), target, *clip)
     if kind == "regressor" and transform == "log_plus_shift":
         lo = train.agg(F.min(F.col(target))).first()[0]
         info.shift = X.default_shift(lo)
@@ -203,17 +205,22 @@ def stratified_folds(frame: DataFrame, n_folds: int, label, seed: int = 42,
 
 def cross_validate(frame: DataFrame, kind: str, n_folds: int = 5, target: str = "roi",
                    threshold: float = 2.0, seed: int = 42, **params) -> list[tuple[int, float]]:
-    """Per-fold scores on the training split: R² of the clipped target, or AUC."""
+    """Per-fold scores on the training split: R² of the clipped target, or AUC.
+
+    All folds clip the target at the percentiles of the whole training split.
+    """
     train = frame.filter(F.col("split") == "train")
+    bounds = None
     if kind == "classifier":
         folded = stratified_folds(train, n_folds, F.col("roi") >= threshold, seed)
     else:
         folded = train.withColumn("fold", X.fold_column(n_folds, seed))
+        bounds = X.percentile_bounds(train.filter(F.col(target).isNotNull()), target, 0.0, 95.0)
     folded = folded.persist()
     scores = []
     for k in range(n_folds):
         part = folded.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train"))
-        model, scored = fit_forest(part, kind, target, threshold=threshold, **params)
+        model, scored = fit_forest(part, kind, target, threshold=threshold, bounds=bounds, **params)
         test = scored.filter(F.col("split") == "test")
         if kind == "classifier":
             score = E.auc_of(test.select(F.col("label").cast("int").alias("y"), F.col("probability_1").alias("s")))

@@ -123,6 +123,8 @@ JOBS = {
     "worst_movies": text.worst_movies,
     "clean_text_without_numbers": text.clean_text_without_numbers,
     "ann_recall_report": vectors.ann_recall_report,
+    "extend_vector_index": vectors.extend_vector_index,
+    "running_catalogue_profile": ingest.running_catalogue_profile,
     "search_by_text": vectors.search_by_text,
     "cluster_roi_spread": vectors.cluster_roi_spread,
     "what_if_profitability": forests.what_if_profitability,

@@ -17,8 +17,9 @@ from marquee.functions.columns import is_one_json_value
 from marquee.operators import ingest as I
 from marquee.operators import ledger as L
 from marquee.operators.prepare import attach
-from marquee.session import work_dir
-from marquee.sources.catalog import LENGTH_LIMITS, Catalog, table_path
+from marquee.operators.running_profile import month_summaries, running_profile
+from marquee.session import stored, work_dir
+from marquee.sources.catalog import LENGTH_LIMITS, NUMERIC_MOVIE_COLUMNS, Catalog, table_path
 
 DEFAULT_CLOCK = dt.datetime(2025, 7, 1)
 
@@ -52,26 +53,43 @@ def ingest_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.batch_stats(_judged(cat), cat.movies)
 
 
-def apply_payloads(stored: DataFrame, judged: DataFrame) -> DataFrame:
+def running_catalogue_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None, since: dt.date | None = None) -> DataFrame:
+    """Quartiles and film counts of all details landed up to each month's end.
+
+    Month summaries are appended under ``out_dir``. Where it holds earlier months
+    already, name the first new month's first day as ``since``: only responses
+    landed from then on are read.
+    """
+    cat, path = Catalog(spark, data_dir), out_dir or work_dir(spark, "month_summaries")
+    landed = cat.movie_payloads.filter(F.col("landed_at") >= F.lit(since)) if since else cat.movie_payloads
+    month_summaries(I.judge(landed), NUMERIC_MOVIE_COLUMNS).write.mode("append").parquet(path)
+    return running_profile(spark.read.parquet(path))
+
+
+def apply_payloads(films: DataFrame, judged: DataFrame) -> DataFrame:
     """The catalogue after applying the good responses in ``judged``; new films get ids of their own."""
-    return I.number_new_films(I.merge_fold(stored, I.fold_fields(I.good(judged))))
+    return I.number_new_films(I.merge_fold(films, I.fold_fields(I.good(judged))))
+
+
+def _parsed(cat: Catalog) -> DataFrame:
+    """The judged responses written once, so that the tables made from them don't parse the bodies again."""
+    return stored(_judged(cat).drop("body"), "parsed_payloads")
 
 
-def _write_films(cat: Catalog, out: str) -> DataFrame:
-    return write_snapshot(apply_payloads(cat.movies, _judged(cat)), table_path(out, "movies"))
+def _write_films(cat: Catalog, judged: DataFrame, out: str) -> DataFrame:
+    return write_snapshot(apply_payloads(cat.movies, judged), table_path(out, "movies"))
 
 
-def _write_links(cat: Catalog, films: DataFrame, genres: DataFrame, out: str) -> DataFrame:
-    links = I.genre_links_table(I.good(_judged(cat)), cat.movie_genres, films, genres)
-    return write_snapshot(links, table_path(out, "movie_genres"))
+def _write_links(cat: Catalog, judged: DataFrame, films: DataFrame, genres: DataFrame, out: str) -> DataFrame:
+    return write_snapshot(I.genre_links_table(I.good(judged), cat.movie_genres, films, genres), table_path(out, "movie_genres"))
 
 
-def _write_credits(cat: Catalog, films: DataFrame, out: str) -> DataFrame:
-    return write_snapshot(I.credits_table(I.good(_judged(cat)), cat.credits, films), table_path(out, "credits"))
+def _write_credits(cat: Catalog, judged: DataFrame, films: DataFrame, out: str) -> DataFrame:
+    return write_snapshot(I.credits_table(I.good(judged), cat.credits, films), table_path(out, "credits"))
 
 
-def _write_keywords(cat: Catalog, films: DataFrame, out: str) -> DataFrame:
-    return write_snapshot(I.keywords_table(I.good(_judged(cat)), cat.movie_keywords, films), table_path(out, "movie_keywords"))
+def _write_keywords(cat: Catalog, judged: DataFrame, films: DataFrame, out: str) -> DataFrame:
+    return write_snapshot(I.keywords_table(I.good(judged), cat.movie_keywords, films), table_path(out, "movie_keywords"))
 
 
 def _with_api_id(table: DataFrame, films: DataFrame) -> DataFrame:
@@ -81,25 +99,28 @@ def _with_api_id(table: DataFrame, films: DataFrame) -> DataFrame:
 def link_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre links after ingest, written as the updated link table."""
     cat, out = Catalog(spark, data_dir), work_dir(spark, "movie_genres")
-    films = _write_films(cat, out)
+    judged = _parsed(cat)
+    films = _write_films(cat, judged, out)
     genres = cat.genres.select(F.col("id").alias("genre_id"), F.col("api_id").alias("genre_api_id"))
-    return (_with_api_id(_write_links(cat, films, cat.genres, out), films).join(genres, "genre_id")
+    return (_with_api_id(_write_links(cat, judged, films, cat.genres, out), films).join(genres, "genre_id")
             .select("api_id", "genre_id", "genre_api_id"))
 
 
 def replace_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast and crew after ingest, written as the updated credits table."""
     cat, out = Catalog(spark, data_dir), work_dir(spark, "credits")
-    films = _write_films(cat, out)
-    return _with_api_id(_write_credits(cat, films, out), films).select(
+    judged = _parsed(cat)
+    films = _write_films(cat, judged, out)
+    return _with_api_id(_write_credits(cat, judged, films, out), films).select(
         "api_id", "credit_type", "person_id", "name", "character", "job", "department", "order")
 
 
 def replace_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords after ingest, written as the updated keywords table."""
     cat, out = Catalog(spark, data_dir), work_dir(spark, "movie_keywords")
-    films = _write_films(cat, out)
-    return _with_api_id(_write_keywords(cat, films, out), films).select("api_id", "keyword_id", "name")
+    judged = _parsed(cat)
+    films = _write_films(cat, judged, out)
+    return _with_api_id(_write_keywords(cat, judged, films, out), films).select("api_id", "keyword_id", "name")
 
 
 def ingest_catalogue(spark: SparkSession, data_dir: str, out: str, genres: DataFrame | None = None) -> DataFrame:
@@ -112,13 +133,14 @@ def ingest_catalogue(spark: SparkSession, data_dir: str, out: str, genres: DataF
     result again changes no row.
     """
     cat = Catalog(spark, data_dir)
-    films = _write_films(cat, out)
+    judged = _parsed(cat)
+    films = _write_films(cat, judged, out)
     genres = write_snapshot(genres or cat.genres, table_path(out, "genres"))
-    _write_links(cat, films, genres, out)
-    _write_credits(cat, films, out)
-    _write_keywords(cat, films, out)
-    write_snapshot(I.quarantine(_judged(cat)), f"{out}/quarantine")
-    write_snapshot(I.batch_stats(_judged(cat), cat.movies), f"{out}/run_stats")
+    _write_links(cat, judged, films, genres, out)
+    _write_credits(cat, judged, films, out)
+    _write_keywords(cat, judged, films, out)
+    write_snapshot(I.quarantine(judged), f"{out}/quarantine")
+    write_snapshot(I.batch_stats(judged, cat.movies), f"{out}/run_stats")
     return films
 
 
