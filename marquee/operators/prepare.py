@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import is_profitable, main_country, roi
+from marquee.functions.ranking import exact_quantiles, running_total
 
 MIN_BUDGET = 100_000
 VECTOR_MODEL = "text-encoder-mini-384"
@@ -179,10 +180,18 @@ def title_lookup(movies: DataFrame, query: str) -> DataFrame:
             .select("id", "title", "release_date"))
 
 
+#: Orders in which films can be listed: a column and its direction.
+SORT_ORDERS = ("popularity.desc", "revenue.desc", "vote_average.desc", "vote_count.desc", "release_date.desc", "title.asc")
+
+
 def discover(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame, year: int,
-             genre_api_ids: list[int], page: int = 1, page_size: int = 20) -> DataFrame:
-    """One page of the films of ``year`` linked to every listed genre, by popularity."""
-    films = movies.filter(F.year("release_date") == year).select("id", "title", "popularity")
+             genre_api_ids: list[int], page: int = 1, page_size: int = 20, sort_by: str = "popularity.desc") -> DataFrame:
+    """One page of the films of ``year`` linked to every listed genre, in one of ``SORT_ORDERS``; NULLs come last."""
+    if sort_by not in SORT_ORDERS:
+        raise ValueError(f"sort_by must be one of {', '.join(SORT_ORDERS)}")
+    field, way = sort_by.split(".")
+    order = [F.desc_nulls_last(field) if way == "desc" else F.asc_nulls_last(field), "id"]
+    films = movies.filter(F.year("release_date") == year).select("id", *dict.fromkeys(["title", "popularity", field]))
     wanted = sorted(set(genre_api_ids))
     if wanted:
         g = genres.filter(F.col("api_id").isin(wanted)).select(F.col("id").alias("genre_id"), "api_id")
@@ -190,13 +199,64 @@ def discover(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame, year
                       .groupBy("movie_id").agg(F.countDistinct("api_id").alias("k"))
                       .filter(F.col("k") == len(wanted)).select(F.col("movie_id").alias("id")))
         films = films.join(having_all, "id", "left_semi")
-    top = films.orderBy(F.col("popularity").desc_nulls_last(), "id").limit(page * page_size)
-    w = Window.orderBy(F.col("popularity").desc_nulls_last(), "id")
+    top = films.orderBy(*order).limit(page * page_size)
+    w = Window.orderBy(*order)
     return (top.withColumn("position", F.row_number().over(w))
             .filter(F.col("position") > (page - 1) * page_size)
             .select("position", "id", "title", "popularity"))
 
 
+def discover_pages(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame, page_size: int = 20) -> DataFrame:
+    """Every page that :func:`discover` can show of a release year, for all its films and for each genre, in each order.
+
+    The list of all films of a year has a NULL ``genre_api_id``.
+    """
+    number = {c: -F.col(c).cast("double") for c in ("popularity", "revenue", "vote_average", "vote_count")}
+    number["release_date"] = -F.unix_micros(F.col("release_date").cast("timestamp")).cast("double")
+    keys = []
+    for sort_by in SORT_ORDERS:
+        field = sort_by.split(".")[0]
+        text = F.col(field) if field == "title" else F.lit("")
+        keys.append(F.struct(F.lit(sort_by).alias("sort_by"), F.col(field).isNull().alias("missing"),
+                             F.coalesce(number.get(field, F.lit(0.0)), F.lit(0.0)).alias("number"), F.coalesce(text, F.lit("")).alias("text")))
+    films = movies.filter("release_date is not null").select("id", F.year("release_date").alias("release_year"), F.array(*keys).alias("keys"))
+    known = bounded_broadcast(genres.filter("api_id is not null").select(F.col("id").alias("genre_id"), F.col("api_id").alias("genre")))
+    linked = movie_genres.join(known, "genre_id").select(F.col("movie_id").alias("id"), "genre").distinct()
+    every = films.withColumns({"genre": F.lit(0).cast("long"), "whole_year": F.lit(True)})
+    lists = every.unionByName(films.join(linked, "id").withColumn("whole_year", F.lit(False)))
+    placed = running_total(lists.select("id", "release_year", "genre", "whole_year", F.inline("keys")), ["missing", "number", "text", "id"],
+                           by=["release_year", "whole_year", "genre", "sort_by"], name="position")
+    return placed.select("release_year", F.when(~F.col("whole_year"), F.col("genre")).alias("genre_api_id"), "sort_by",
+                         F.ceil(F.col("position") / page_size).cast("int").alias("page"), F.col("position").cast("int").alias("position"),
+                         F.col("id").alias("movie_id"))
+
+
+def fill_unknown(movies: DataFrame, columns: list[str], least: int = 10) -> DataFrame:
+    """``(id, column_name, value, source)`` for every film: its own value, or the median of comparable films.
+
+    Values that are missing or not above 0 are unknown. They take the median of the
+    known values of the same country and decade, else of the same country, where
+    these have ``least`` known values, else of all films.
+    """
+    named = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    rows = movies.select("id", main_country("production_countries").alias("country"), F.floor(F.year("release_date") / 10).alias("decade"), named)
+    known = rows.filter("value > 0")
+    filled = rows
+    for source, by, enough in (("country_decade", ["column_name", "country", "decade"], least), ("country_median", ["column_name", "country"], least),
+                               ("all", ["column_name"], 1)):
+        sized = known.dropna(subset=by).groupBy(*by).agg(F.count("*").alias("size")).filter(F.col("size") >= enough)
+        medians = exact_quantiles(known.dropna(subset=by), "value", [0.5], by).join(sized, by).select(*by, F.get("quantiles", 0).alias(source))
+        filled = filled.join(medians, by, "left")
+    unknown = ~F.coalesce(F.col("value") > 0, F.lit(False))
+    sources = ["country_decade", "country_median", "all"]
+    filled = filled.select("id", "column_name", "value", *[F.col(s) for s in sources])
+    origin = F.when(~unknown, "known")
+    for s in sources:
+        origin = origin.when(F.col(s).isNotNull(), s.removesuffix("_median"))
+    return filled.select("id", "column_name", F.when(unknown, F.coalesce(*sources)).otherwise(F.col("value")).alias("value"),
+                         origin.otherwise("none").alias("source"))
+
+
 def sample_rows(movies: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) distinct films, chosen by a seeded hash of the id.
 

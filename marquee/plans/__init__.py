@@ -40,6 +40,8 @@ JOBS = {
     "top_per_country": catalogue.top_per_country,
     "cluster_mean_per_movie": catalogue.cluster_mean_per_movie,
     "talent_track_record": catalogue.talent_track_record,
+    "fill_unknown_values": catalogue.fill_unknown_values,
+    "publish_discover_pages": catalogue.publish_discover_pages,
     "approx_quantiles": catalogue.approx_quantiles,
     "approx_distinct_counts": catalogue.approx_distinct_counts,
     "scalar_features": modelling.scalar_features,

@@ -14,6 +14,7 @@ from marquee.functions.columns import known_main_country, main_country, producti
 from marquee.operators import prepare as P
 from marquee.operators import profile as A
 from marquee.operators.talent import track_record
+from marquee.session import work_dir
 from marquee.sources.catalog import MOVIE_COLUMNS, NUMERIC_MOVIE_COLUMNS, Catalog
 
 
@@ -275,3 +276,17 @@ def talent_track_record(spark: SparkSession, data_dir: str, min_budget: int = 10
     cat = Catalog(spark, data_dir)
     roi = F.when((F.col("budget") >= min_budget) & F.col("revenue").isNotNull(), (F.col("revenue") - F.col("budget")) / F.col("budget"))
     return track_record(cat.movies.select(F.col("id").alias("movie_id"), "release_date", roi.alias("value")), cat.credits)
+
+
+def fill_unknown_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budgets, revenues and runtimes of all films, unknown ones taken from comparable films."""
+    return P.fill_unknown(Catalog(spark, data_dir).movies, ["budget", "revenue", "runtime"])
+
+
+def publish_discover_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all discover pages, a folder per release year, sorted so that a list's rows lie together."""
+    cat, path = Catalog(spark, data_dir), out_dir or work_dir(spark, "discover_pages")
+    pages = P.discover_pages(cat.movies, cat.movie_genres, cat.genres)
+    (pages.hint("rebalance", "release_year").sortWithinPartitions("release_year", "genre_api_id", "sort_by", "position")
+     .write.partitionBy("release_year").parquet(path))
+    return spark.read.schema(pages.schema).parquet(path).select(pages.columns)
