@@ -67,3 +67,13 @@ def test_empty_null_and_repeated_ids(spark):
     assert near_copies(none).count() == 0
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (2, "a b c")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_copies(docs).collect()) == [(0, 0), (2, 2), (4, 2), (4, 2)]
+
+
+def test_driver_holds_nothing_per_token(spark, monkeypatch):
+    """Filters built on the driver are made of documents, never of the tokens that these share."""
+    sizes = []
+    build = ngram_join.BlockedBloom.of
+    monkeypatch.setattr(ngram_join.BlockedBloom, "of", staticmethod(lambda keys: sizes.append(keys.count()) or build(keys)))
+    rows = _rows(4)
+    near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).count()
+    assert sizes and max(sizes) <= len(rows)
