@@ -130,6 +130,21 @@ def test_forest_learns_a_planted_signal(spark):
     assert top in ("budget_log", "budget_per_minute")
 
 
+def test_forest_ignores_how_few_films_are_partitioned(spark):
+    """Few films are trained on in one partition, so scattering them changes neither the forest nor what it shuffles."""
+    from marquee.operators import models as M
+    predicted = []
+    for partitions in (1, 32):  # made-up films for the test
+        films = spark.range(0, 300, 1, partitions).select(
+            "id", (F.col("id") * 7919 % 1000 * 50_000 + 200_000).alias("budget"), (F.col("id") * 104_729 % 997 * 90_000).alias("revenue"),
+            (F.col("id") % 70 + 80).cast("int").alias("runtime"), F.lit(False).alias("adult"), F.lit("en").alias("original_language"),
+            F.lit("Peru").alias("main_country"), F.array(F.lit("Drama")).alias("genre_list"))
+        films = films.withColumn("roi", (F.col("revenue") - F.col("budget")) / F.col("budget"))
+        scored = M.fit_forest(M.with_split(films), "regressor", "revenue", numTrees=5)[1]
+        predicted.append([r["prediction"] for r in scored.orderBy("id").select("prediction").collect()])
+    assert predicted[0] == pytest.approx(predicted[1])
+
+
 def test_what_if_sweeps_have_their_grids(spark):
     numeric = forests.what_if_numeric_sweep(spark, sf_dir("0.01")).toPandas()
     assert sorted(numeric.groupby("sweep").size().items()) == [("budget", 100), ("runtime", 50)]
