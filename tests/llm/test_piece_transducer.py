@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -49,3 +50,10 @@ def test_unigram_models_take_the_best_scoring_path():
     library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
     for text in ["abc", "ab ab", "cab", "bcbc a"]:
         assert np.frombuffer(made.encode(text), dtype=np.int32).tolist() == library.encode(text)
+
+
+def test_batches_are_encoded_a_few_texts_at_a_time():
+    for n in (0, 1, piece_transducer.TEXTS_AT_ONCE, 3 * piece_transducer.TEXTS_AT_ONCE + 1):
+        slices = list(piece_transducer._slices(pa.array([str(i) for i in range(n)], pa.string())))
+        assert [t for few in slices for t in few.to_pylist()] == [str(i) for i in range(n)]
+        assert slices and max(map(len, slices)) <= piece_transducer.TEXTS_AT_ONCE
