@@ -145,6 +145,13 @@ def test_forest_ignores_how_few_films_are_partitioned(spark):
     assert predicted[0] == pytest.approx(predicted[1])
 
 
+@pytest.mark.parametrize("kind", ["regressor", "classifier"])
+def test_forests_cache_places_in_trees(kind):
+    """Otherwise every level of a deep forest sends all trees grown so far to its tasks."""
+    from marquee.operators import models as M
+    assert M.forest_estimator(kind, maxDepth=30).getCacheNodeIds()
+
+
 def test_what_if_sweeps_have_their_grids(spark):
     numeric = forests.what_if_numeric_sweep(spark, sf_dir("0.01")).toPandas()
     assert sorted(numeric.groupby("sweep").size().items()) == [("budget", 100), ("runtime", 50)]
