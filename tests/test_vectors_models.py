@@ -145,6 +145,24 @@ def test_forest_ignores_how_few_films_are_partitioned(spark):
     assert predicted[0] == pytest.approx(predicted[1])
 
 
+def test_folds_are_read_in_few_tasks(spark, monkeypatch):
+    """Each forest passes over the films many times, so scattered films must not keep a task for every partition."""
+    from marquee.operators import models as M
+    fit, partitions = M.fit_forest, []
+
+    def counted(frame, *args, **params):
+        partitions.append(frame.rdd.getNumPartitions())
+        return fit(frame, *args, **params)
+
+    monkeypatch.setattr(M, "fit_forest", counted)
+    films = spark.range(0, 300, 1, 64).select(  # made-up films for the test
+        "id", (F.col("id") * 7919 % 1000 * 50_000 + 200_000).alias("budget"), (F.col("id") % 70 + 80).cast("int").alias("runtime"),
+        F.lit(False).alias("adult"), F.lit("en").alias("original_language"), F.lit("Peru").alias("main_country"),
+        F.array(F.lit("Drama")).alias("genre_list"), (F.col("id") % 7 / 2).alias("roi"))
+    assert len(M.cross_validate(M.with_split(films), "regressor", 2, numTrees=2)) == 2
+    assert max(partitions) <= spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("kind", ["regressor", "classifier"])
 def test_forests_cache_places_in_trees(kind):
     """Otherwise every level of a deep forest sends all trees grown so far to its tasks."""
