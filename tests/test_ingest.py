@@ -216,3 +216,14 @@ def test_no_shuffle_carries_response_bodies(spark, capsys):
         plan_text = capsys.readouterr().out
         exchanges = [part for part in plan_text.split("\n\n") if ") Exchange" in part]
         assert exchanges and not any("body#" in part for part in exchanges)
+
+
+def test_large_batches_are_parsed_by_more_tasks(spark):
+    """A batch that landed in few files must not give each task a share that grows with it."""
+    from marquee.streaming.ingest_stream import spread
+    rows = spark.range(0, 95, 1, 2)
+    wide = spread(rows, rows_per_task=10)
+    shares = wide.groupBy(F.spark_partition_id()).count().collect()
+    assert wide.rdd.getNumPartitions() == 10 and max(r["count"] for r in shares) <= 20
+    assert sorted(r["id"] for r in wide.collect()) == list(range(95))
+    assert spread(rows, rows_per_task=50).rdd.getNumPartitions() == 2
